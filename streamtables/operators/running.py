@@ -10,7 +10,7 @@ whose window is partitioned by ``(key, bucket)``.  The result is exact.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,36 +22,46 @@ def _bucket(time_col: str, bucket_seconds: int) -> Column:
     return F.floor(F.unix_micros(F.col(time_col)) / F.lit(bucket_seconds * 1_000_000)).cast("bigint")
 
 
-def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], time_col: str,
-                value: Column | None, out: str, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Add ``out``: the sum of ``value`` over the key's rows up to and including this one.
+def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str], time_col: str,
+                   values: Mapping[str, Column | None],
+                   bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Add one running sum per entry of ``values`` (``None`` counts rows).
 
-    ``order`` must start with ``time_col`` so that buckets respect the order.
-    With ``value=None`` each row counts 1 (a running count).  Null keys form
-    one group.  Sums are exact for integral and decimal values.
+    Each output is the sum over the key's rows up to and including this one in
+    ``order``, which must start with ``time_col`` so that buckets respect it.
+    Null keys form one group.  Sums are exact for integral and decimal values.
     """
     keys = list(keys)
-    v = F.lit(1).cast("bigint") if value is None else value
     b = "_bucket"
-    with_b = df.withColumn(b, _bucket(time_col, bucket_seconds)).withColumn("_v", v)
+    vals = {f"_v{i}": (F.lit(1).cast("bigint") if v is None else v) for i, v in enumerate(values.values())}
+    outs = dict(zip(values.keys(), vals.keys()))
+    with_b = df.withColumn(b, _bucket(time_col, bucket_seconds)).withColumns(vals)
 
     inside = Window.partitionBy(*keys, b).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    local = with_b.withColumn("_local", F.sum("_v").over(inside))
+    local = with_b.withColumns({f"{v}_in": F.sum(v).over(inside) for v in vals})
 
-    per_bucket = with_b.groupBy(*keys, b).agg(F.sum("_v").alias("_bsum"))
+    per_bucket = with_b.groupBy(*keys, b).agg(*[F.sum(v).alias(f"{v}_b") for v in vals])
     earlier = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.withColumn("_before", F.sum("_bsum").over(earlier)).drop("_bsum")
+    offsets = per_bucket.select(*keys, b, *[F.sum(f"{v}_b").over(earlier).alias(f"{v}_pre") for v in vals])
 
     cond = [local[k].eqNullSafe(offsets[k]) for k in keys] + [local[b] == offsets[b]]
-    joined = local.join(offsets, cond, "inner")
-    zero = F.lit(0).cast(local.schema["_local"].dataType)
-    return (joined.select(local["*"], offsets["_before"])
-                  .withColumn(out, F.col("_local") + F.coalesce(F.col("_before"), zero))
-                  .drop(b, "_v", "_local", "_before"))
+    joined = local.join(offsets, cond, "inner").select(local["*"], *[offsets[f"{v}_pre"] for v in vals])
+    result = {}
+    for out, v in outs.items():
+        zero = F.lit(0).cast(local.schema[f"{v}_in"].dataType)
+        result[out] = F.col(f"{v}_in") + F.coalesce(F.col(f"{v}_pre"), zero)
+    drop = [b] + [c for v in vals for c in (v, f"{v}_in", f"{v}_pre")]
+    return joined.withColumns(result).drop(*drop)
+
+
+def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], time_col: str,
+                value: Column | None, out: str, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the key's rows up to and including this one."""
+    return running_totals(df, keys, order, time_col, {out: value}, bucket_seconds)
 
 
 def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[str], time_col: str,
                   out: str = "n", bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Add ``out``: how many rows of the same key occurred up to and including this one."""
-    return running_sum(df, keys, order, time_col, None, out, bucket_seconds)
+    return running_totals(df, keys, order, time_col, {out: None}, bucket_seconds)
