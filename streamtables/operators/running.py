@@ -24,18 +24,22 @@ def _bucket(time_col: str, bucket_seconds: int) -> Column:
 
 def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str], time_col: str,
                    values: Mapping[str, Column | None],
-                   bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                   bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+                   bucket: Column | None = None) -> DataFrame:
     """Add one running sum per entry of ``values`` (``None`` counts rows).
 
     Each output is the sum over the key's rows up to and including this one in
     ``order``, which must start with ``time_col`` so that buckets respect it.
     Null keys form one group.  Sums are exact for integral and decimal values.
+    ``bucket`` replaces the time bucket by any column that is non-decreasing
+    in ``order`` (then ``time_col`` is unused).
     """
     keys = list(keys)
     b = "_bucket"
+    bucket_col = _bucket(time_col, bucket_seconds) if bucket is None else bucket
     vals = {f"_v{i}": (F.lit(1).cast("bigint") if v is None else v) for i, v in enumerate(values.values())}
     outs = dict(zip(values.keys(), vals.keys()))
-    with_b = df.withColumn(b, _bucket(time_col, bucket_seconds)).withColumns(vals)
+    with_b = df.withColumn(b, bucket_col).withColumns(vals)
 
     inside = Window.partitionBy(*keys, b).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
@@ -65,3 +69,14 @@ def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[str], time
                   out: str = "n", bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Add ``out``: how many rows of the same key occurred up to and including this one."""
     return running_totals(df, keys, order, time_col, {out: None}, bucket_seconds)
+
+
+def assign_offsets(df: DataFrame, partition_col: str, order: Sequence[str], bucket: Column,
+                   out: str = "offset") -> DataFrame:
+    """Consecutive offsets from 0 within each target partition, in ``order``.
+
+    ``bucket`` must be non-decreasing in ``order``; it splits each partition's
+    numbering across tasks, so a partition is never numbered by one task.
+    """
+    counted = running_totals(df, [partition_col], order, order[0], {out: None}, bucket=bucket)
+    return counted.withColumn(out, F.col(out) - 1)
