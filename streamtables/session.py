@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
+import io
+import os
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
+_SHIPPED: set[str] = set()
+
 # Settings every job relies on: UTC for all time arithmetic and formatting,
 # adaptive execution for runtime re-planning of shuffles, joins and skew.
 SESSION_SETTINGS = {
@@ -42,14 +48,59 @@ def build_session(master: str | None = None, app_name: str = "streamtables",
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the runtime SQL settings the jobs rely on to an existing session."""
+    """Apply the runtime SQL settings the jobs rely on to an existing session,
+    and make this package importable by the session's Python workers."""
     for k, v in SESSION_SETTINGS.items():
         if k.startswith("spark.sql.streaming.stateStore"):
             continue  # fixed per checkpoint; set at session build time only
         spark.conf.set(k, v)
+    ship_package(spark)
     return spark
 
 
+def _package_zip() -> tuple[bytes, str]:
+    root = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for dirpath, dirnames, filenames in os.walk(root):
+            dirnames[:] = sorted(d for d in dirnames if d != "__pycache__")
+            for name in sorted(filenames):
+                if name.endswith(".py"):
+                    full = os.path.join(dirpath, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    data = buf.getvalue()
+    return data, hashlib.sha256(data).hexdigest()[:16]
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Add this package to the context's Python files once (like ``--py-files``).
+
+    User functions and per-partition side effects are pickled by reference, so
+    executors must be able to import the package.  The archive is staged in the
+    shared folder, from which Spark distributes it.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    data, digest = _package_zip()
+    target = f"{shared_dir(spark)}/streamtables/_pyfiles/streamtables-{digest}.zip"
+    local = target.removeprefix("file:")
+    if "://" in local:
+        from pyarrow import fs as pafs
+        filesystem, path = pafs.FileSystem.from_uri(local)
+        filesystem.create_dir(path.rsplit("/", 1)[0], recursive=True)
+        with filesystem.open_output_stream(path) as out:
+            out.write(data)
+    else:
+        os.makedirs(os.path.dirname(local), exist_ok=True)
+        if not os.path.exists(local):
+            with open(local, "wb") as out:
+                out.write(data)
+    sc.addPyFile(target)
+    _SHIPPED.add(app)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
