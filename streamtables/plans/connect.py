@@ -184,3 +184,11 @@ def file_line_ingest_job(spark: SparkSession, tables_dir: str, topic: str = "con
     out = out_dir or new_output_dir(spark, "file-ingest")
     recs.withColumn("topic", F.lit(topic)).write.mode("overwrite").partitionBy("topic").parquet(out)
     return spark.read.parquet(out).select("path", "lineNumber", "value")
+
+
+# Reference SQL (DuckDB): where the copied sales records land, per partition.
+DELIVERY_REPORT_SQL = """
+SELECT 'sales-copy' AS topic, "partition", count(DISTINCT "offset") AS records,
+       min("offset") AS minOffset, max("offset") AS maxOffset
+FROM sales_log GROUP BY "partition"
+"""

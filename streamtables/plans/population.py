@@ -123,3 +123,11 @@ def foreach_sink_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
     rows.foreachPartition(store_partition)
     return spark.read.schema("partition INT, offset BIGINT, country STRING, population INT").json(out)
+
+
+# Reference SQL (DuckDB): per (partition, key) the record with the greatest offset.
+COMPACT_CHANGELOG_SQL = """
+SELECT "partition", "offset", key, value, "timestamp" FROM (
+  SELECT DISTINCT "partition", "offset", key, value, "timestamp" FROM population_log WHERE key IS NOT NULL) d
+QUALIFY row_number() OVER (PARTITION BY "partition", key ORDER BY "offset" DESC) = 1
+"""

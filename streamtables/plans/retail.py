@@ -316,3 +316,40 @@ def scan_from_time_job(spark: SparkSession, tables_dir: str, at: str = REPLAY_TI
     prepare(spark)
     df = S.scan_from_time(S.load(spark, tables_dir, PURCHASE_TABLE), at)
     return S.once(df.select("partition", "offset", "key", "value", "timestamp"))
+
+
+# Reference SQL (DuckDB): per partition the first offset at or after the replay time.
+OFFSETS_FOR_TIMES_SQL = """
+SELECT "partition", min("offset") AS "offset", arg_min("timestamp", "offset") AS "timestamp"
+FROM purchase_log WHERE "timestamp" >= TIMESTAMPTZ '2026-03-28 00:00:00+00'
+GROUP BY "partition"
+"""
+
+# Reference SQL: records at or after offset 600, each once.
+SCAN_FROM_OFFSET_SQL = """
+SELECT DISTINCT "partition", "offset", key, value, "timestamp" FROM purchase_log WHERE "offset" >= 600
+"""
+
+# Reference SQL: records of partitions 0 and 3 of topic transactions, each once.
+SCAN_PARTITIONS_SQL = """
+SELECT DISTINCT key, value, "partition", "offset", "timestamp" FROM purchase_log
+WHERE topic = 'transactions' AND "partition" IN (0, 3)
+"""
+
+# Reference SQL: replay from the first offset at or after the replay time, per partition.
+SCAN_FROM_TIME_SQL = """
+WITH s AS (SELECT "partition", min("offset") AS st FROM purchase_log
+           WHERE "timestamp" >= TIMESTAMPTZ '2026-03-28 00:00:00+00' GROUP BY "partition")
+SELECT DISTINCT p."partition", p."offset", p.key, p.value, p."timestamp"
+FROM purchase_log p JOIN s ON p."partition" = s."partition" WHERE p."offset" >= s.st
+"""
+
+# Reference SQL: first copy of each (key, value, timestamp) send and how many copies it absorbed.
+DEDUPE_REDELIVERED_SQL = """
+WITH d AS (SELECT DISTINCT "partition", "offset", key, value, "timestamp" FROM purchase_log)
+SELECT "partition", "offset", key, value, "timestamp", cnt - 1 AS dropped FROM (
+  SELECT *, row_number() OVER (PARTITION BY key, value, "timestamp" ORDER BY "partition", "offset") AS rn,
+         count(*) OVER (PARTITION BY key, value, "timestamp") AS cnt
+  FROM d) x
+WHERE rn = 1
+"""

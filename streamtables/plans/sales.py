@@ -193,3 +193,49 @@ def print_labeled_job(spark: SparkSession, tables_dir: str, label: str = "sales"
     prepare(spark)
     df = print_labeled(S.load(spark, tables_dir, SALES_TABLE), label)
     return S.once(df.select("partition", "offset", "line"))
+
+
+# Decodable sales in DuckDB: valid UTF-8 holding a JSON object, amounts as exact decimals.
+_GOOD_SALES_SQL = """
+WITH raw AS (SELECT DISTINCT "partition", "offset", "timestamp", value FROM sales_log),
+txt AS (SELECT *, CASE WHEN value IS NOT NULL THEN TRY(decode(value)) END AS v FROM raw),
+good AS (
+  SELECT "partition", "offset", "timestamp",
+         json_extract_string(v, '$.userName') AS userName,
+         json_extract_string(v, '$.department') AS department,
+         coalesce(TRY_CAST(json_extract_string(v, '$.saleAmount') AS DECIMAL(38,10)), 0) AS amt,
+         coalesce(TRY_CAST(json_extract_string(v, '$.saleAmount') AS DOUBLE), 0.0) AS saleAmount
+  FROM txt WHERE v IS NOT NULL AND json_valid(v) AND json_type(v::JSON) = 'OBJECT')
+"""
+
+# Reference SQL: per department count, exact total and average.
+DEPARTMENT_SALES_STATS_SQL = _GOOD_SALES_SQL + """
+SELECT department, count(*)::INTEGER AS count, sum(amt)::DOUBLE AS totalAmount,
+       sum(amt)::DOUBLE / count(*) AS averageAmount, 0.0::DOUBLE AS saleAmount
+FROM good WHERE department IS NOT NULL GROUP BY department
+"""
+
+# Reference SQL: per seller the latest sale with the exact sum of all their sales.
+SELLER_TOTALS_SQL = _GOOD_SALES_SQL + """
+SELECT userName, department, saleAmount, tot::DOUBLE AS totalSalesAmount, n AS sales FROM (
+  SELECT *, sum(amt) OVER (PARTITION BY userName) AS tot, count(*) OVER (PARTITION BY userName) AS n,
+         row_number() OVER (PARTITION BY userName ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) AS rn
+  FROM good WHERE userName IS NOT NULL) x
+WHERE rn = 1
+"""
+
+# Reference SQL: per department the greatest sale, the earliest on ties.
+DEPARTMENT_TOP_SALE_SQL = _GOOD_SALES_SQL + """
+SELECT department, userName, saleAmount, "partition", "offset" FROM good WHERE department IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY department ORDER BY saleAmount DESC, "timestamp", "partition", "offset") = 1
+"""
+
+# Reference SQL: per department the sale at which a seller's running total was highest.
+SALES_CHAMPION_SQL = _GOOD_SALES_SQL + """
+, r AS (SELECT *, sum(amt) OVER (PARTITION BY userName ORDER BY "timestamp", "partition", "offset"
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS rt
+        FROM good WHERE userName IS NOT NULL)
+SELECT department, userName, saleAmount, rt::DOUBLE AS totalSalesAmount, "partition", "offset"
+FROM r WHERE department IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY department ORDER BY rt DESC, "timestamp", "partition", "offset") = 1
+"""

@@ -40,3 +40,27 @@ def consumer_lag_job(spark: SparkSession, tables_dir: str, saved_before: str = S
     df = all_topics(spark, tables_dir).select("topic", "partition", "offset", "timestamp")
     saved = S.next_offsets(df.where(F.col("timestamp") < F.lit(saved_before).cast("timestamp")))
     return S.consumer_lag(df, saved)
+
+
+_ALL_TOPICS_SQL = " UNION ALL ".join(
+    f'SELECT topic, "partition", "offset", "timestamp" FROM {t}' for t in TOPIC_TABLES)
+
+# Reference SQL (DuckDB, tables as views): next offset and distinct offsets per topic partition.
+NEXT_OFFSETS_SQL = f"""
+SELECT topic, "partition", max("offset") + 1 AS nextOffset, count(DISTINCT "offset") AS records
+FROM ({_ALL_TOPICS_SQL}) t
+GROUP BY topic, "partition"
+"""
+
+# Reference SQL: lag per topic partition against positions saved before 2026-03-20.
+CONSUMER_LAG_SQL = f"""
+WITH t AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM ({_ALL_TOPICS_SQL}) u),
+saved AS (
+  SELECT topic, "partition", max("offset") + 1 AS nxt FROM t
+  WHERE "timestamp" < TIMESTAMPTZ '2026-03-20 00:00:00+00' GROUP BY topic, "partition")
+SELECT t.topic, t."partition", max(t."offset") + 1 AS endOffset,
+       coalesce(any_value(s.nxt), min(t."offset")) AS committed,
+       count(*) FILTER (WHERE t."offset" >= coalesce(s.nxt, -1)) AS pending
+FROM t LEFT JOIN saved s ON t.topic = s.topic AND t."partition" = s."partition"
+GROUP BY t.topic, t."partition"
+"""
