@@ -43,10 +43,16 @@ def utf16_length(s: Column) -> Column:
     return (F.octet_length(F.encode(s, "UTF-16BE")) / 2).cast("int")
 
 
-def utf16_prefix(s: Column, n: int) -> Column:
-    """The first ``n`` UTF-16 code units of ``s`` (the whole string if shorter)."""
-    units = F.encode(s, "UTF-16BE")
-    return F.decode(F.substring(units, 1, 2 * n), "UTF-16BE")
+def utf16_prefix2(s: Column) -> Column:
+    """The first two UTF-16 code units of ``s`` (the whole string if shorter).
+
+    When the second unit would be half of a surrogate pair, that half cannot be
+    held in a UTF-8 string and is written as U+FFFD.
+    """
+    c1, c2 = F.substring(s, 1, 1), F.substring(s, 2, 1)
+    return (F.when(utf16_length(c1) == 2, c1)
+            .when(utf16_length(c2) == 2, F.concat(c1, F.lit("\ufffd")))
+            .otherwise(F.concat(c1, c2)))
 
 
 def java_concat(*parts: Column | str) -> Column:
@@ -68,4 +74,4 @@ def equals_ignore_case(a: Column, word: str) -> Column:
 
 def two_char_prefix(s: Column) -> Column:
     """First two UTF-16 code units, lower-cased; ``""`` for an empty string."""
-    return F.coalesce(F.lower(utf16_prefix(s, 2)), F.lit(""))
+    return F.coalesce(F.lower(utf16_prefix2(s)), F.lit(""))
