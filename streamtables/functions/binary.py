@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -48,55 +50,53 @@ MURMUR2_M = 0x5BD1E995
 _MASK32 = 0xFFFFFFFF
 
 
-def _xor(a: Column, b: Column) -> Column:
-    return a.bitwiseXOR(b)
-
-
-def _mul32(a: Column, b: int) -> Column:
-    """(a * b) mod 2^32 for a in [0, 2^32) without leaving 64-bit arithmetic."""
-    lo, hi = b & 0xFFFF, b >> 16
-    return ((a * F.lit(lo)) + ((a * F.lit(hi)).bitwiseAND(F.lit(0xFFFF)) * F.lit(65536))) \
-        .bitwiseAND(F.lit(_MASK32))
+def _murmur2_batch(keys: pd.Series) -> pd.Series:
+    """Vectorized murmur2 over one Arrow batch: keys of equal length hash together."""
+    out = np.zeros(len(keys), dtype=np.int64)
+    present = keys.notna().to_numpy()
+    if not present.any():
+        return pd.Series(out, dtype="Int32").where(present, None)
+    data = keys[present].map(bytes)
+    lengths = data.map(len).to_numpy()
+    pos = np.flatnonzero(present)
+    m, mask = np.uint64(MURMUR2_M), np.uint64(_MASK32)
+    for n in np.unique(lengths):
+        rows = lengths == n
+        block = np.frombuffer(b"".join(data[rows]), dtype=np.uint8)
+        arr = block.reshape(-1, n).astype(np.uint64) if n else np.zeros((rows.sum(), 0), np.uint64)
+        h = np.full(arr.shape[0], (MURMUR2_SEED ^ int(n)) & _MASK32, dtype=np.uint64)
+        for i in range(n // 4):
+            k = (arr[:, 4 * i] | (arr[:, 4 * i + 1] << np.uint64(8)) | (arr[:, 4 * i + 2] << np.uint64(16))
+                 | (arr[:, 4 * i + 3] << np.uint64(24)))
+            k = (k * m) & mask
+            k ^= k >> np.uint64(24)
+            k = (k * m) & mask
+            h = ((h * m) & mask) ^ k
+        base, rest = n & ~3, n % 4
+        if rest >= 3:
+            h ^= arr[:, base + 2] << np.uint64(16)
+        if rest >= 2:
+            h ^= arr[:, base + 1] << np.uint64(8)
+        if rest >= 1:
+            h ^= arr[:, base]
+            h = (h * m) & mask
+        h ^= h >> np.uint64(13)
+        h = (h * m) & mask
+        h ^= h >> np.uint64(15)
+        signed = h.astype(np.int64)
+        signed[signed >= 2 ** 31] -= 2 ** 32
+        out[pos[rows]] = signed
+    return pd.Series(out, dtype="Int32").where(present, None)
 
 
 def murmur2(b: Column) -> Column:
-    """32-bit murmur2 of a byte string, as a signed INT.
+    """32-bit murmur2 of a byte string (seed 0x9747b28c), as a signed INT.
 
-    Built from ``aggregate`` over the key's 4-byte blocks, so it runs in the
-    JVM.  Unsigned 32-bit words are held in BIGINT and masked after every step.
+    Spark has no byte-level access to binary values inside generated code, so
+    the hash runs as an Arrow-batched pandas UDF with NumPy arithmetic over all
+    keys of one length at a time.
     """
-    hx = F.hex(b)
-    n = F.octet_length(b)
-    nblocks = F.floor(n / 4).cast("int")
-
-    def byte_at(i: Column) -> Column:
-        return F.conv(F.substring(hx, i * 2 + 1, 2), 16, 10).cast("bigint")
-
-    def word(k: Column) -> Column:
-        base = k * 4
-        return (byte_at(base) + byte_at(base + 1) * 256 + byte_at(base + 2) * 65536
-                + byte_at(base + 3) * 16777216)
-
-    def mix(h: Column, k: Column) -> Column:
-        k = _mul32(word(k), MURMUR2_M)
-        k = _xor(k, F.shiftrightunsigned(k, 24))
-        k = _mul32(k, MURMUR2_M)
-        h = _mul32(h, MURMUR2_M)
-        return _xor(h, k)
-
-    h0 = _xor(F.lit(MURMUR2_SEED), n.cast("bigint")).bitwiseAND(F.lit(_MASK32))
-    blocks = F.sequence(F.lit(0), nblocks - 1)
-    h = F.aggregate(F.when(nblocks > 0, blocks).otherwise(F.array().cast("array<int>")),
-                    h0, lambda acc, k: mix(acc, k))
-    tail_at = nblocks * 4
-    rem = n % 4
-    h = F.when(rem >= 3, _xor(h, byte_at(tail_at + 2) * 65536)).otherwise(h)
-    h = F.when(rem >= 2, _xor(h, byte_at(tail_at + 1) * 256)).otherwise(h)
-    h = F.when(rem >= 1, _mul32(_xor(h, byte_at(tail_at)), MURMUR2_M)).otherwise(h)
-    h = _xor(h, F.shiftrightunsigned(h, 13))
-    h = _mul32(h, MURMUR2_M)
-    h = _xor(h, F.shiftrightunsigned(h, 15))
-    return (_xor(h, F.lit(_TWO_31)) - F.lit(_TWO_31)).cast("int")
+    return F.pandas_udf(_murmur2_batch, "int")(b)
 
 
 def positive_mod(h: Column, n: int) -> Column:
