@@ -76,6 +76,7 @@ def test_int32_round_trip(spark):
 
 
 def test_mask_card(spark):
+    # made-up card numbers, invented for this test
     cards = ["1-2-3-4-5", "1-2-3-", "1234", "1234-5678-9012-3456", "1234 5678 9012 3456", "-a-b-c", None]
     assert _one(spark, cards, "string", mask_card) == [
         "xxx-xxxx-xxxx-4", "xxx", "xxx", "xxx-xxxx-xxxx-3456", "xxx", "xxx-xxxx-xxxx-c", None]
