@@ -40,11 +40,14 @@ def reject_reason(value: Column, text: Column, parsed: Column) -> Column:
 def decode_values(df, ddl: str, value_col: str = "value", out: str = "json"):
     """Add ``out`` (the parsed struct, null unless the value decodes) and ``reason``."""
     value = F.col(value_col)
-    text = value_text(value)
-    parsed = parse_object(text, ddl)
-    reason = reject_reason(value, text, parsed)
-    return (df.withColumn("reason", reason)
-              .withColumn(out, F.when(F.col("reason").isNull(), parsed)))
+    # the text and its parse are columns of their own, so each is computed once
+    # per record and only referenced by the expressions that follow
+    staged = df.withColumn("_text", value_text(value))
+    staged = staged.withColumn("_parsed", parse_object(F.col("_text"), ddl))
+    reason = reject_reason(value, F.col("_text"), F.col("_parsed"))
+    return (staged.withColumn("reason", reason)
+                  .withColumn(out, F.when(F.col("reason").isNull(), F.col("_parsed")))
+                  .drop("_text", "_parsed"))
 
 
 def number(text: Column, default: float | int | None = 0, to: str = "double") -> Column:

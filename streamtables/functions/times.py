@@ -29,8 +29,8 @@ def time_form(raw: Column) -> Column:
             .otherwise(F.lit("null")))
 
 
-def _from_array(raw: Column) -> Column:
-    parts = F.from_json(raw, "array<bigint>")
+def _from_array(raw: Column, parts: Column | None = None) -> Column:
+    parts = F.from_json(raw, "array<bigint>") if parts is None else parts
     n = F.size(parts)
 
     def at(i: int) -> Column:
@@ -61,3 +61,24 @@ def iso_millis_text(ts: Column, suffix: str = "+00:00") -> Column:
     """Format a timestamp as ``yyyy-MM-ddTHH:mm:ss.SSS`` in UTC plus a suffix."""
     utc = F.to_utc_timestamp(ts, F.current_timezone()).cast("timestamp_ntz")
     return F.concat(F.date_format(utc, "yyyy-MM-dd'T'HH:mm:ss.SSS"), F.lit(suffix))
+
+
+def with_json_time(df, raw_col: str, out: str, form_out: str | None = None,
+                   forms: tuple[str, ...] = ("local", "utc", "offset", "epoch_ms", "array")):
+    """Add the parsed instant of a JSON time field (and optionally its form).
+
+    The form and the array parse are staged as columns, so each is computed
+    once per record; forms outside ``forms`` give null.
+    """
+    raw = F.col(raw_col)
+    staged = df.withColumn("_form", time_form(raw))
+    staged = staged.withColumn("_parts", F.when(F.col("_form") == "array", F.from_json(raw, "array<bigint>")))
+    form = F.col("_form")
+    text_ts = F.try_to_timestamp(F.when(form == "local", F.concat(raw, F.lit("Z"))).otherwise(raw))
+    ts = (F.when(form.isin("local", "utc", "offset"), text_ts)
+          .when(form == "epoch_ms", F.timestamp_millis(raw.try_cast("bigint")))
+          .when(form == "array", _from_array(raw, F.col("_parts"))))
+    staged = staged.withColumn(out, F.when(form.isin(*forms), ts))
+    if form_out:
+        staged = staged.withColumn(form_out, form)
+    return staged.drop("_form", "_parts")

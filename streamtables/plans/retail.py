@@ -18,7 +18,7 @@ from streamtables.functions import binary as B
 from streamtables.functions import json as J
 from streamtables.functions import text as T
 from streamtables.functions.numbers import saturating_int
-from streamtables.functions.times import parse_json_time, time_form
+from streamtables.functions.times import with_json_time
 from streamtables.operators import records as R
 from streamtables.operators.running import running_sum
 from streamtables.schemas import TRANSACTION_JSON
@@ -59,9 +59,9 @@ def decode_transactions(records: DataFrame) -> DataFrame:
     """
     df = J.decode_values(records, TRANSACTION_JSON)
     j = F.col("json")
-    raw_date = j["purchaseDate"]
-    form = time_form(raw_date)
-    date = F.when(form.isin("utc", "offset", "epoch_ms", "array"), parse_json_time(raw_date, form))
+    df = with_json_time(df.withColumn("_rawDate", j["purchaseDate"]), "_rawDate", "_date",
+                        forms=("utc", "offset", "epoch_ms", "array"))
+    date = F.col("_date")
     return df.select(
         "partition", "offset", "timestamp", "key", "reason",
         j["firstName"].alias("firstName"), j["lastName"].alias("lastName"),

@@ -20,6 +20,9 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Keep one JSON parse per record: the JSON expression rewrite would prune the
+    # schema per extracted field and parse the same value once per field.
+    "spark.sql.optimizer.enableJsonExpressionOptimization": "false",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
