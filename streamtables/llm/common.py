@@ -65,3 +65,23 @@ def in_pieces(texts: list[bytes], size: int) -> Iterator[tuple[int, int]]:
 def crc32_bucket(column: str, n: int) -> F.Column:
     """crc32 of the column's text form, modulo ``n``; a null id counts as empty text."""
     return F.crc32(F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")) % n
+
+
+def label_sample(rows: DataFrame, key: str, label: str, size: int) -> DataFrame:
+    """About ``size`` rows of each value of ``label``, or all if there are fewer; at most twice as many.
+
+    A row is in the sample if the hash of its key is below its label's share, so only keys
+    and labels are looked at.  ``label`` has few values.  Rows with a null label are left out.
+    """
+    counts = rows.where(F.col(label).isNotNull()).groupBy(label).count().collect()
+    at = F.pmod(F.xxhash64(key), F.lit(1 << 31))
+    chosen = F.lit(False)
+    for r in counts:
+        chosen |= (F.col(label) == r[label]) & (at < int(size / r["count"] * (1 << 31)))
+    return rows.where(chosen).limit(max(1, 2 * size * len(counts)))
+
+
+def slice_of(text: str, size: int) -> F.Column:
+    """At most ``size`` characters of a text, from a place that its hash picks."""
+    room = F.greatest(F.length(text) - size, F.lit(0)) + 1
+    return F.substring(text, F.pmod(F.xxhash64(text), room).cast("int") + 1, F.lit(size))

@@ -11,10 +11,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtables.llm.common import crc32_bucket, workers_ready
+from streamtables.llm.common import crc32_bucket, label_sample, slice_of, workers_ready
 
 HIDDEN = 8  # state values in each direction
 BYTE = 4  # values in a byte's embedding
@@ -199,20 +199,15 @@ def fit(texts: list[bytes], labels: list[str], steps: int = 260, span: int = 48,
     return model
 
 
-def fit_on_sample(labelled: DataFrame, text: str = "text", label: str = "lang",
+def fit_on_sample(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str = "lang",
                   sample_rows: int = 1000, sample_chars: int = 2000) -> GruModel:
-    """Fit on at most ``sample_rows`` rows of each language, at most ``sample_chars`` characters of each.
+    """Fit on about ``sample_rows`` rows of each language, at most ``sample_chars`` characters of each.
 
-    The rows are those with the smallest hashes of their text; a longer text gives the
-    characters at a place that its hash picks.  Null texts and labels are left out.
+    Null texts and languages are left out.
     """
-    rows = labelled.select(F.col(text).alias("t"), F.col(label).alias("y")).where("t is not null and y is not null")
-    room = F.greatest(F.length("t") - sample_chars, F.lit(0)) + 1
-    rows = rows.withColumn("h", F.xxhash64("t"))
-    rows = rows.select("h", "y", F.substring("t", F.pmod("h", room).cast("int") + 1, F.lit(sample_chars)).alias("t"))
-    first = Window.partitionBy("y").orderBy("h", "t")
-    got = rows.withColumn("n", F.row_number().over(first)).where(F.col("n") <= sample_rows).collect()
-    got.sort(key=lambda r: (r.y, r.n))
+    picked = label_sample(labelled.select(F.col(key), F.col(text).alias("t"), F.col(label).alias("y")), key, "y", sample_rows)
+    got = picked.where("t is not null").select("y", slice_of("t", sample_chars).alias("t")).collect()
+    got.sort(key=lambda r: (r.y, r.t))
     return fit([r.t.encode() for r in got], [r.y for r in got])
 
 

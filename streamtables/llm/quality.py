@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtables.llm.common import crc32_bucket, in_pieces, workers_ready
+from streamtables.llm.common import crc32_bucket, in_pieces, label_sample, slice_of, workers_ready
 
 STEP = 4  # chunks are two steps long and start one step apart
 WIDTH = 4  # values in a byte's embedding
@@ -130,21 +130,17 @@ def fit(texts: list[bytes], labels: np.ndarray, rounds: int = 6, batch: int = 32
     return model
 
 
-def fit_on_sample(labelled: DataFrame, text: str = "text", label: str = "quality",
+def fit_on_sample(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality",
                   sample_rows: int = 3000, sample_chars: int = 6000) -> ConvModel:
-    """Fit on at most ``sample_rows`` labelled rows of each label, at most ``sample_chars`` of each.
+    """Fit on about ``sample_rows`` labelled documents of each label, at most ``sample_chars`` of each.
 
-    The rows are those with the smallest hashes of their text.  From a longer text
-    the characters come from a place that its hash picks.  Null texts and
-    labels are left out.  With no labelled rows the model is untrained and scores near 0.5.
+    Labels are 0 and 1; others, and null texts, are left out.  With no labelled documents
+    the model is untrained.
     """
-    room = F.greatest(F.length("t") - sample_chars, F.lit(0)) + 1
-    rows = labelled.select(F.col(text).alias("t"), F.col(label).cast("int").alias("y")).where("t is not null and y in (0, 1)")
-    rows = rows.withColumn("h", F.xxhash64("t"))
-    picked = [rows.where(F.col("y") == y).orderBy("h", "t").limit(sample_rows)
-              .select("h", "y", F.substring("t", F.pmod("h", room).cast("int") + 1, F.lit(sample_chars)).alias("t"))
-              for y in (0, 1)]
-    got = sorted((r for part in picked for r in part.collect()), key=lambda r: (r.h, r.t))
+    picked = label_sample(labels.select(F.col(key), F.col(label).cast("int").alias("y")).where("y in (0, 1)"), key, "y", sample_rows)
+    found = docs.select(key, F.col(text).alias("t")).where("t is not null").join(F.broadcast(picked), key)
+    got = found.select("y", slice_of("t", sample_chars).alias("t")).limit(4 * sample_rows).collect()
+    got.sort(key=lambda r: (r.t, r.y))
     return fit([r.t.encode() for r in got], np.array([r.y for r in got], np.float32))
 
 
@@ -167,8 +163,7 @@ def score_quality(docs: DataFrame, model: ConvModel, text: str = "text", score:
 def quality_model(spark: SparkSession, docs: DataFrame, sf_dir: str) -> ConvModel:
     """Learn from the labels of all documents but the held-out fifth."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "quality")
-    known = docs.select("doc_id", "text").where(crc32_bucket("doc_id", 5) != 0)
-    return fit_on_sample(known.join(labels, "doc_id"))
+    return fit_on_sample(docs, labels.where(crc32_bucket("doc_id", 5) != 0))
 
 
 def quality_scores_job(spark: SparkSession, sf_dir: str) -> DataFrame:
