@@ -3,9 +3,9 @@
 Two sets can only be similar if the first parts of both, in one fixed order, share a
 shingle; an index lists the sets by these shingles.  Its lists are cut into blocks by set
 size, and a set skips the blocks and positions that cannot hold a partner.  Sets that are
-very similar have nearly the same partners: each set is first compared with the set it
-shares most with, and from then on a group linked this way is looked up as one, so that
-only pairs between different groups are left to compare.
+very similar have nearly the same partners: each set is first compared with the few sets
+it shares most with, and from then on a group linked this way is looked up as one, so
+that only pairs between different groups are left to compare.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ from streamtables.llm.hashing import BYTE_VALUES, FACTORS, mixed, powers
 
 SLOTS = 1 << 18  # counters for how common shingles are
 PARTS = 64  # rows that the counters of one task are sent in
+HEADS = 4  # sets that each set is compared with first
+BROADCAST_ROWS = 1_000_000  # eight bytes each; more are joined by a shuffle
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True  # the white space between words
 
@@ -171,6 +173,8 @@ def confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, text: str, wor
 
     both = stored(both.where(possible("set_a", "set_b")).select(F.col("set_a.print").alias("print_a"), F.col("set_b.print").alias("print_b"), "a", "b"), name)
     wanted = both.select(F.col("print_a").alias("print")).union(both.select("print_b")).distinct()
+    if wanted.count() <= BROADCAST_ROWS:
+        wanted = F.broadcast(wanted)
     texts = docs.select(F.xxhash64(F.col(text)).alias("print"), F.col(text).cast("binary").alias("text"))
     texts = stored(texts.join(wanted, "print", "left_semi").groupBy("print").agg(F.first("text").alias("text")), name)
     for c in ("a", "b"):
@@ -200,19 +204,20 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
     lists = sets.select("node", "n", F.posexplode("first").alias("place", "shingle"))
     same = Window.partitionBy("shingle")
     lists = lists.withColumns({"low": F.min("node").over(same), "high": F.max("node").over(same)}).where("low != high")
-    lists = stored(lists.select("shingle", "node", "n", "place", "low").distinct(), "shingle-lists")
+    lists = stored(lists.select("shingle", "node", "n", "place").distinct(), "shingle-lists")
 
-    # each set's closest relative: the head of most of its lists
-    heads = lists.where("node != low").groupBy("node", "low").agg(F.count("*").alias("shared"), F.first("n").alias("n"))
-    heads = heads.groupBy("node").agg(F.max_by("low", "shared").alias("low"), F.max("shared").alias("shared"), F.first("n").alias("n"))
-    heads = heads.where(F.col("shared") * 200 >= F.col("n") * (100 - percent)).select(F.col("node").alias("a"), F.col("low").alias("b"))
+    # each set's closest relatives: the heads of most of its lists, by a few random orders
+    first = {f"head_{i}": F.min(F.struct(F.xxhash64("node", F.lit(i)), "node")).over(same) for i in range(HEADS)}
+    heads = lists.withColumns(first).select("node", "n", F.posexplode(F.array(*(F.col(c)["node"] for c in first))).alias("order", "head")).where("node != head")
+    heads = heads.groupBy("node", "n", "order", "head").count().groupBy("node", "n", "order").agg(F.max_by("head", "count").alias("head"), F.max("count").alias("shared"))
+    heads = heads.where(F.col("shared") * 200 >= F.col("n") * (100 - percent)).select(F.least("node", "head").alias("a"), F.greatest("node", "head").alias("b")).distinct()
     close = stored(confirmed(heads, sets, docs, text, words, percent, "close-pairs"), "close-links")
     groups = components(close, "close-groups")
 
     # the other pairs of the index, between groups only
     lists = lists.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     step = math.log(100 / percent)
-    lists = stored(lists.drop("low").withColumn("block", F.floor(F.log("n") / step).cast("int")), "grouped-lists")
+    lists = stored(lists.withColumn("block", F.floor(F.log("n") / step).cast("int")), "grouped-lists")
     main = lists.groupBy("shingle", "root").count().groupBy("shingle").agg(F.max_by("root", "count").alias("main"), F.count("*").alias("groups")).where("groups > 1").drop("groups")
     others = lists.join(main, "shingle").where("root != main")
     near = others.withColumn("block", F.explode(F.array(*(F.col("block") + i for i in (-2, -1, 0, 1, 2)))))

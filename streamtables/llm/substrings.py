@@ -241,6 +241,11 @@ def _run_classes(suffixes: Suffixes, starts: np.ndarray, length: int, groups: np
     return out
 
 
+def fingerprint(text: str) -> F.Column:
+    """Together with the key, this names a row; rows that agree in both have equal results."""
+    return F.xxhash64(F.col(text).cast("binary"))
+
+
 def repeated_spans(docs: DataFrame, key: str, text: str, length: int = LENGTH, crowded: int = CROWDED) -> DataFrame:
     """(key, fingerprint, spans): for each row with repeats, its [from, to) byte ranges covered by repeated strings.
 
@@ -248,8 +253,8 @@ def repeated_spans(docs: DataFrame, key: str, text: str, length: int = LENGTH, c
     the key it names the row.
     """
     workers_ready(docs)
-    rows = docs.select(F.col(key).alias("_key"), F.col(text).cast("binary").alias("_text"))
-    rows = rows.withColumn("_print", F.xxhash64("_text"))
+    whole = docs.withColumn("_print", fingerprint(text)).select(key, text, "_print")
+    rows = whole.select(F.col(key).alias("_key"), "_print", F.col(text).cast("binary").alias("_text"))
     id_field = T.StructField("_key", rows.schema["_key"].dataType)
     place = T.StructType([id_field]).add("_print", "long").add("anchor", "long").add("start", "integer").add("starts", "integer").add("distance", "integer")
 
@@ -267,9 +272,9 @@ def repeated_spans(docs: DataFrame, key: str, text: str, length: int = LENGTH, c
     # an anchor that occurs once has no repeats
     found = found.withColumn("n", F.count("*").over(Window.partitionBy("anchor"))).where("n > 1")
     wanted = found.groupBy("_key", "_print").agg(F.collect_set(F.struct("anchor", "start", "starts", "distance", (F.col("n") > crowded).alias("crowded"))).alias("wanted"))
-    same_row = lambda a, b: a["_key"].eqNullSafe(b["_key"]) & (a["_print"] == b["_print"])
-    texts = rows.alias("t").join(wanted.alias("w"), F.col("t._key").eqNullSafe(F.col("w._key")) & (F.col("t._print") == F.col("w._print")))
-    texts = texts.select("t._key", "t._print", "t._text", "w.wanted")
+    wanted = wanted.withColumnsRenamed({"_key": "_own_key", "_print": "_own_print"})
+    texts = whole.join(wanted, F.col(key).eqNullSafe(F.col("_own_key")) & (F.col("_print") == F.col("_own_print")))
+    texts = texts.select(F.col(key).alias("_key"), "_print", F.col(text).alias("_text"), "wanted")
     piece = T.StructType([id_field]).add("_print", "long").add("anchor", "long").add("start", "integer").add("distance", "integer").add("piece", "binary")
 
     def carry(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -357,18 +362,17 @@ def remove_repeated(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     or without the same key.  Columns already named ``kept`` or ``removed`` are replaced.
     """
     spans = repeated_spans(docs, key, text, length).withColumnsRenamed({"_key": "_span_key", "_print": "_span_print"})
-    docs = docs.drop("kept", "removed")
-    rows = docs.withColumn("_text", F.coalesce(F.col(text).cast("binary"), F.lit(b"")))
-    joined = rows.join(spans, F.col(key).eqNullSafe(F.col("_span_key")) & (F.xxhash64("_text") == F.col("_span_print")), "left").drop("_span_key", "_span_print")
+    columns = [c for c in docs.columns if c not in ("kept", "removed")]
+    rows = docs.select(*columns).withColumn("_print", fingerprint(text))
+    joined = rows.join(spans, F.col(key).eqNullSafe(F.col("_span_key")) & (F.col("_print") == F.col("_span_print")), "left").select(*columns, "spans")
     removed = T.ArrayType(T.StructType().add("from", "integer").add("to", "integer"))
-    columns = docs.columns
-    schema = T.StructType([*docs.schema.fields]).add("kept", "binary").add("removed", removed)
+    schema = T.StructType([docs.schema[c] for c in columns]).add("kept", "binary").add("removed", removed)
 
     def take_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("from", pa.int32()), ("to", pa.int32())]))
         for batch in batches:
             kept, gone = [], []
-            for data, own in zip(texts_as_bytes(batch.column("_text")), batch.column("spans").to_pylist(), strict=True):
+            for data, own in zip(texts_as_bytes(batch.column(text)), batch.column("spans").to_pylist(), strict=True):
                 merged = merge_spans(own)
                 ends = [0, *(x for r in merged for x in r), len(data)]
                 kept.append(b"".join(data[a:b] for a, b in zip(ends[::2], ends[1::2], strict=True)))
