@@ -26,3 +26,12 @@ def powers(n: int, inverse: bool = False) -> np.ndarray:
         have = _POWERS[inverse]
         _POWERS[inverse] = np.concatenate([have, have * (have[-1:] * BASES[inverse])])
     return _POWERS[inverse][:n]
+
+
+def prefix_sums(data: np.ndarray) -> np.ndarray:
+    """Hashes of all prefixes; the difference of two, shifted by a power, is the hash of what lies between."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    values = BYTE_VALUES[data]
+    values *= powers(len(data))
+    np.cumsum(values, out=sums[1:])
+    return sums

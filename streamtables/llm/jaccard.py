@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql import Window
 
 from streamtables.llm.common import in_pieces, stored, texts_as_bytes, workers_ready
-from streamtables.llm.hashing import BYTE_VALUES, FACTORS, mixed, powers
+from streamtables.llm.hashing import FACTORS, mixed, powers, prefix_sums
 
 SLOTS = 1 << 18  # counters for how common shingles are
 PARTS = 64  # rows that the counters of one task are sent in
@@ -42,9 +42,7 @@ def shingle_sets(texts: list[bytes], words: int) -> list[np.ndarray]:
     for a, b in in_pieces(texts, 1 << 16):
         data = np.frombuffer(b"\n".join(texts[a:b]).lower() + b"\n", np.uint8)
         ends = np.cumsum([len(t) + 1 for t in texts[a:b]])
-        power = powers(len(data) + 1)
-        sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(BYTE_VALUES[data] * power[:-1], out=sums[1:])
+        sums = prefix_sums(data)
         edge = np.flatnonzero(np.diff(SPACE[data].astype(np.int8), prepend=1))
         begin, end = edge[::2], edge[1::2]
         word = mixed((sums[end] - sums[begin]) * powers(len(data), inverse=True)[begin])

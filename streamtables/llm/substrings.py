@@ -14,12 +14,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from streamtables.llm.common import in_pieces, texts_as_bytes, workers_ready
-from streamtables.llm.hashing import BYTE_VALUES, FACTORS, mixed, powers
+from streamtables.llm.hashing import BYTE_VALUES, FACTORS, mixed, powers, prefix_sums
 
 LENGTH = 200
 ANCHOR = 64  # bytes in an anchor, a power of two
@@ -37,13 +38,13 @@ def window_hashes(data: np.ndarray, size: int) -> np.ndarray:
     return mixed(out)
 
 
-def stretches(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(text, first start, number of starts, distance of the anchor, anchor hash) of each stretch.
+def stretches(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
+    """(text, first start, number of starts, distance of the anchor, anchor hash, hash of all bytes) of each stretch.
 
     Each start of a string of ``length`` bytes inside one text is in exactly one stretch.
     """
     size = min(ANCHOR, 1 << (length.bit_length() - 1))
-    found: list[list[np.ndarray]] = [[] for _ in range(5)]
+    found: list[list[np.ndarray]] = [[] for _ in range(6)]
     for a, b in in_pieces(texts, 1 << 16):
         own = [i for i in range(a, b) if len(texts[i]) >= length]
         if not own:
@@ -74,8 +75,10 @@ def stretches(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray,
             first = np.flatnonzero(np.r_[True, (at[1:] != at[:-1]) | (text[1:] != text[:-1])])
             count = np.diff(np.r_[first, len(starts)])
             begin = starts[first]
+            sums = prefix_sums(part)
+            body = mixed((sums[begin - low + count + length - 1] - sums[begin - low]) * powers(len(part), inverse=True)[begin - low])
             for out, x in zip(found, (np.array(own)[text[first]], begin - (ends - sizes)[text[first]], count,
-                                      at[first] + low - begin, hashes[at[first]].view(np.int64)), strict=True):
+                                      at[first] + low - begin, hashes[at[first]].view(np.int64), body.view(np.int64)), strict=True):
                 out.append(x)
     return tuple(np.concatenate(x) if x else np.zeros(0, np.int64) for x in found)
 
@@ -89,11 +92,7 @@ class Suffixes:
 
     def __init__(self, text: bytes):
         self.text, self.data = text, np.frombuffer(text, np.uint8)
-        self.powers = powers(len(text) + 1)
-        self.sums = np.zeros(len(text) + 1, np.uint64)
-        values = BYTE_VALUES[self.data]
-        values *= self.powers[:-1]
-        np.cumsum(values, out=self.sums[1:])
+        self.powers, self.sums = powers(len(text) + 1), prefix_sums(self.data)
 
     def same(self, a: np.ndarray, b: np.ndarray, size: np.ndarray) -> np.ndarray:
         """Whether the hashes of ``size`` bytes from ``a`` and from ``b`` agree."""
@@ -256,22 +255,27 @@ def repeated_spans(docs: DataFrame, key: str, text: str, length: int = LENGTH, c
     whole = docs.withColumn("_print", fingerprint(text)).select(key, text, "_print")
     rows = whole.select(F.col(key).alias("_key"), "_print", F.col(text).cast("binary").alias("_text"))
     id_field = T.StructField("_key", rows.schema["_key"].dataType)
-    place = T.StructType([id_field]).add("_print", "long").add("anchor", "long").add("start", "integer").add("starts", "integer").add("distance", "integer")
+    place = T.StructType([id_field]).add("_print", "long").add("anchor", "long").add("start", "integer").add("starts", "integer").add("distance", "integer").add("body", "long")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for k in range(0, whole.num_rows, 500):
                 batch = whole.slice(k, 500)
-                own, start, count, distance, anchor = stretches(texts_as_bytes(batch.column("_text")), length)
+                own, start, count, distance, anchor, body = stretches(texts_as_bytes(batch.column("_text")), length)
                 own = pa.array(own)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("_key").take(own), batch.column("_print").take(own), pa.array(anchor), *(pa.array(x.astype(np.int32)) for x in (start, count, distance))],
+                    [batch.column("_key").take(own), batch.column("_print").take(own), pa.array(anchor), *(pa.array(x.astype(np.int32)) for x in (start, count, distance)), pa.array(body)],
                     names=place.names)
 
     found = rows.where(F.octet_length("_text") >= length).mapInArrow(cut, place)
-    # an anchor that occurs once has no repeats
-    found = found.withColumn("n", F.count("*").over(Window.partitionBy("anchor"))).where("n > 1")
-    wanted = found.groupBy("_key", "_print").agg(F.collect_set(F.struct("anchor", "start", "starts", "distance", (F.col("n") > crowded).alias("crowded"))).alias("wanted"))
+    # Copies of a whole stretch repeat all their strings.  One of them goes on, to be compared
+    # with the other stretches of its anchor; an anchor with one kind of stretch is done.
+    copies = Window.partitionBy("anchor", "body", "distance", "starts")
+    found = found.withColumns({"copies": F.count("*").over(copies), "turn": F.row_number().over(copies.orderBy("start"))})
+    found = found.withColumn("kinds", F.sum((F.col("turn") == 1).cast("int")).over(Window.partitionBy("anchor")))
+    found = found.withColumns({"repeated": F.col("copies") > 1, "compared": (F.col("turn") == 1) & (F.col("kinds") > 1), "crowded": F.col("kinds") > crowded})
+    wanted = found.where("repeated or compared").groupBy("_key", "_print").agg(
+        F.collect_set(F.struct("anchor", "start", "starts", "distance", "repeated", "compared", "crowded")).alias("wanted"))
     wanted = wanted.withColumnsRenamed({"_key": "_own_key", "_print": "_own_print"})
     texts = whole.join(wanted, F.col(key).eqNullSafe(F.col("_own_key")) & (F.col("_print") == F.col("_own_print")))
     texts = texts.select(F.col(key).alias("_key"), "_print", F.col(text).alias("_text"), "wanted")
@@ -283,7 +287,13 @@ def repeated_spans(docs: DataFrame, key: str, text: str, length: int = LENGTH, c
                 batch = whole.slice(k, 200)
                 owner, out = [], []
                 for i, (data, wanted_) in enumerate(zip(texts_as_bytes(batch.column("_text")), batch.column("wanted").to_pylist(), strict=True)):
+                    covered = merge_spans([{"from": w["start"], "to": w["start"] + w["starts"] + length - 1} for w in wanted_ if w["repeated"]])
+                    for a, b in covered:  # spans that are known already pass by without text
+                        owner.append(i)
+                        out.append((wanted_[0]["anchor"], a, b, None))
                     for w in wanted_:
+                        if not w["compared"]:
+                            continue
                         # strings of a crowded anchor travel alone and meet by their own hash
                         each = range(w["starts"]) if w["crowded"] else (0,)
                         size = length if w["crowded"] else w["starts"] + length - 1
@@ -304,6 +314,13 @@ def repeated_spans(docs: DataFrame, key: str, text: str, length: int = LENGTH, c
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_anchors(batches):
+            known = table.column("piece").is_null()
+            done = table.filter(known)
+            if done.num_rows:
+                yield from done.select(["_key", "_print", "start", "distance"]).rename_columns(span.names).combine_chunks().to_batches()
+            table = table.filter(pc.invert(known))
+            if not table.num_rows:
+                continue
             anchors = table.column("anchor").to_numpy()
             ranges = repeated_starts(texts_as_bytes(table.column("piece")), anchors, table.column("distance").to_numpy().astype(np.int64), length)
             start = table.column("start").to_pylist()
