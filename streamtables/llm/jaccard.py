@@ -26,7 +26,8 @@ from streamtables.llm.hashing import FACTORS, mixed, powers, prefix_sums
 
 SLOTS = 1 << 18  # counters for how common shingles are
 PARTS = 64  # rows that the counters of one task are sent in
-HEADS = 4  # sets that each set is compared with first
+HEADS = 32  # sets that each set is compared with first
+SHORT_LIST = 8  # shorter lists are left to the second step
 BROADCAST_ROWS = 1_000_000  # eight bytes each; more are joined by a shuffle
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True  # the white space between words
@@ -206,7 +207,8 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
 
     # each set's closest relatives: the heads of most of its lists, by a few random orders
     first = {f"head_{i}": F.min(F.struct(F.xxhash64("node", F.lit(i)), "node")).over(same) for i in range(HEADS)}
-    heads = lists.withColumns(first).select("node", "n", F.posexplode(F.array(*(F.col(c)["node"] for c in first))).alias("order", "head")).where("node != head")
+    heads = lists.withColumn("length", F.count("*").over(same)).where(F.col("length") >= SHORT_LIST).withColumns(first)
+    heads = heads.select("node", "n", F.posexplode(F.array(*(F.col(c)["node"] for c in first))).alias("order", "head")).where("node != head")
     heads = heads.groupBy("node", "n", "order", "head").count().groupBy("node", "n", "order").agg(F.max_by("head", "count").alias("head"), F.max("count").alias("shared"))
     heads = heads.where(F.col("shared") * 200 >= F.col("n") * (100 - percent)).select(F.least("node", "head").alias("a"), F.greatest("node", "head").alias("b")).distinct()
     close = stored(confirmed(heads, sets, docs, text, words, percent, "close-pairs"), "close-links")
