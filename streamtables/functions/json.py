@@ -21,7 +21,8 @@ def value_text(value: Column) -> Column:
 def parse_object(text: Column, ddl: str) -> Column:
     """Parse JSON text against a layout; malformed text fills the corrupt field."""
     return F.from_json(text, f"{ddl}, {CORRUPT} STRING",
-                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT,
+                        "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
 
 
 def is_object(text: Column, parsed: Column) -> Column:

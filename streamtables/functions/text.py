@@ -27,15 +27,14 @@ def java_split(s: Column, pattern: str) -> Column:
 
     An empty string gives ``[""]``; trailing empty tokens are dropped, so a
     string made only of separators gives ``[]``; a leading separator gives an
-    empty first token.  Spark's ``split`` keeps trailing empties, so trailing
-    separators are stripped first (anchored with ``\\z``, not ``$``, which would
-    also match before a final line break).
+    empty first token.  Spark's ``split`` keeps trailing empties, so they are
+    cut off the array, which takes time in proportion to the text.
     """
-    stripped = F.regexp_replace(s, f"(?:{pattern})+\\z", "")
-    return (F.when(s.isNull(), F.lit(None))
-            .when(s == "", F.array(F.lit("")))
-            .when(stripped == "", F.array().cast("array<string>"))
-            .otherwise(F.split(stripped, pattern, -1)))
+    parts = F.split(s, pattern, -1)
+    # place of the last token that is not empty, counted from the end; 0 if all are empty
+    behind = F.array_position(F.transform(F.reverse(parts), lambda x: x != ""), True)
+    kept = F.when(behind == 0, 0).otherwise(F.size(parts) - behind + 1).cast("int")
+    return F.when(s == "", F.array(F.lit(""))).otherwise(F.slice(parts, 1, kept))
 
 
 def utf16_length(s: Column) -> Column:

@@ -95,7 +95,8 @@ def masked_transactions(records: DataFrame) -> DataFrame:
 def _accepted(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
     df = masked_transactions(S.load(spark, tables_dir, PURCHASE_TABLE))
-    return S.once(df.where(F.col("reason").isNull()))
+    # filtered after the copies are dropped: a filter next to the decoding would parse the JSON twice
+    return S.once(df).where(F.col("reason").isNull())
 
 
 RETAIL_COLUMNS = ["partition", "offset", "customerId", "maskedCard", "department", "itemPurchased",
@@ -163,8 +164,8 @@ def mask_card_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Masked card number of every decodable record with a card."""
     prepare(spark)
     df = masked_transactions(S.load(spark, tables_dir, PURCHASE_TABLE))
-    df = df.where(F.col("reason").isNull())
-    return S.once(df.select("partition", "offset", "maskedCard"))
+    df = S.once(df.select("partition", "offset", "reason", "maskedCard"))
+    return df.where(F.col("reason").isNull()).drop("reason")
 
 
 def purchase_pattern_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -46,8 +46,7 @@ def decode_sales(records: DataFrame) -> DataFrame:
 def _sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decodable sales, each distinct record once."""
     prepare(spark)
-    df = decode_sales(S.load(spark, tables_dir, SALES_TABLE)).where(F.col("good"))
-    return S.once(df)
+    return S.once(decode_sales(S.load(spark, tables_dir, SALES_TABLE))).where(F.col("good"))
 
 
 def _order_desc() -> list[Column]:

@@ -257,7 +257,7 @@ def peek_metrics_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
     def observe_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        sinks.write_topic(batch, f"{out}/records")
+        sinks.write_topic(batch, f"{out}/records", write_id=f"batch-{batch_id}")
         metrics = (batch.groupBy("partition")
                         .agg(F.count(F.lit(1)).alias("records"),
                              F.count_if(F.col("value").isNull()).alias("nullValues"),

@@ -1,13 +1,14 @@
 """File sinks.
 
 Topic folders are Parquet partitioned by ``topic`` and ``partition``, so a
-reader of one topic or partition opens only its directories.  Batch writes
-overwrite only the partitions they touch (dynamic partition overwrite): a rerun
-after a stop rewrites those partitions instead of adding records twice.
+reader of one topic or partition opens only its directories.  Every write has an id
+and adds folders of its own; a rerun under the same id replaces what that write added.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,18 +18,22 @@ TOPIC_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp"]
 
 
 def write_topic(df: DataFrame, path: str, topic: str | None = None,
-                compression: str = "snappy") -> None:
-    """Write envelope records to a topic folder, partitioned by topic and partition."""
+                compression: str = "snappy", write_id: str | None = None) -> None:
+    """Append envelope records to a topic folder, partitioned by topic and partition.
+
+    With a ``write_id`` a repeated write, such as a replayed batch, replaces its own records.
+    """
     out = df if topic is None else df.withColumn("topic", F.lit(topic))
-    (out.select(*TOPIC_COLUMNS).write.mode("overwrite")
+    out = out.select(*TOPIC_COLUMNS, F.lit(write_id or uuid.uuid4().hex).alias("write"))
+    (out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", compression)
-        .partitionBy("topic", "partition").parquet(path))
+        .partitionBy("topic", "partition", "write").parquet(path))
 
 
 def read_topic_folder(spark: SparkSession, path: str) -> DataFrame:
     """Read a topic folder written by :func:`write_topic` or a streaming file sink."""
-    return spark.read.schema(ENVELOPE).parquet(path)
+    return spark.read.schema(ENVELOPE).parquet(path).select(*TOPIC_COLUMNS)
 
 
 def write_lines(df: DataFrame, line: Column, path: str) -> None:

@@ -27,17 +27,16 @@ def read_topic_stream(spark: SparkSession, folder: str, max_files: int | None =
 
 def read_table_stream(spark: SparkSession, tables_dir: str, name: str,
                       max_files: int | None = None) -> DataFrame:
-    """Stream one landed table of a folder of tables."""
+    """Stream one landed table, a folder of files or a single file, of a folder of tables."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(path).isDirectory():
+        return read_topic_stream(spark, path.toString(), max_files)
     return read_topic_stream(spark, tables_dir.rstrip("/"), max_files, glob=f"{name}.parquet")
 
 
-def run_until_done(writer: DataStreamWriter, checkpoint: str, timeout_s: float = 1800) -> StreamingQuery:
+def run_until_done(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     """Process everything available now, in as many batches as the source limits allow."""
     q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination(timeout_s)
-    if q.isActive:
-        q.stop()
-        raise TimeoutError(f"streaming query did not finish within {timeout_s} s")
-    if q.exception() is not None:
-        raise q.exception()
+    q.awaitTermination()  # raises if the query failed
     return q
