@@ -9,6 +9,8 @@ partition can fill its part of any window on its own.
 
 from __future__ import annotations
 
+import os
+import re
 from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -123,20 +125,33 @@ class Queue:
 
 
 _CACHE: dict = {}
+WORD_ENDS = re.compile(rb"(?<=[a-z])([,.])(?=[ \n])")
+
+
+def runs(text: bytes) -> list[bytes]:
+    """Runs of characters that the tokenizer can take one by one.
+
+    Lower case, and a border before a comma or full stop that ends a word, make equal
+    runs of more words.  Texts that may hold special tokens are only split at white space.
+    """
+    if b"<|" in text:
+        return text.split()
+    return WORD_ENDS.sub(rb" \1", text.lower()).split()
 
 
 def tokenize(docs: DataFrame, tokenizer: str, end_id: int, text: str, queue: str) -> DataFrame:
     """(id columns, queue, ids, part, queue_start): little-endian 32-bit ids of each document, then ``end_id``.
 
     ``queue_start`` counts the tokens of the same queue before it in the same part.
-    The tokenizer runs once for each new run of characters without white space; the
-    vocabulary must treat white space as a border.
+    The tokenizer runs once for each new run of characters; the vocabulary must ignore
+    case and treat white space, and the start of punctuation, as a border.
     """
     source = workers_ready(docs).sparkContext.broadcast(read_bytes(tokenizer).decode())
     keep = [f for f in docs.schema.fields if f.name != text]
     added = T.StructType().add("ids", "binary").add("part", "integer").add("queue_start", "long")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks side by side; threads of each would multiply the memory
         from tokenizers import Tokenizer
 
         part, used = TaskContext.get().partitionId(), {}
@@ -149,14 +164,14 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int, text: str, queue: str
         for whole in batches:
             for k in range(0, whole.num_rows, 1000):
                 batch = whole.slice(k, 1000)
-                words = [t.split() for t in texts_as_bytes(batch.column(text))]
+                words = [runs(t) for t in texts_as_bytes(batch.column(text))]
                 known = _CACHE["words"]
                 if len(known) > CACHED_WORDS:
                     known.clear()
                 new = list({w for ws in words for w in ws if w not in known})
-                for i in range(0, len(new), 10_000):
-                    coded = tool.encode_batch_fast([w.decode() for w in new[i : i + 10_000]], add_special_tokens=False)
-                    known.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(new[i : i + 10_000], coded, strict=True))
+                for i in range(0, len(new), 2000):
+                    coded = tool.encode_batch_fast([w.decode() for w in new[i : i + 2000]], add_special_tokens=False)
+                    known.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(new[i : i + 2000], coded, strict=True))
                 ids = [b"".join(map(known.__getitem__, ws)) + end for ws in words]
                 starts = []
                 for q, x in zip(batch.column(queue).to_pylist(), ids, strict=True):
