@@ -205,9 +205,13 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
     lists = lists.withColumns({"low": F.min("node").over(same), "high": F.max("node").over(same)}).where("low != high")
     lists = stored(lists.select("shingle", "node", "n", "place").distinct(), "shingle-lists")
 
-    # each set's closest relatives: the heads of most of its lists, by a few random orders
-    first = {f"head_{i}": F.min(F.struct(F.xxhash64("node", F.lit(i)), "node")).over(same) for i in range(HEADS)}
-    heads = lists.withColumn("length", F.count("*").over(same)).where(F.col("length") >= SHORT_LIST).withColumns(first)
+    # each set's closest relatives: the heads of most of its lists.  A head has the most in common with
+    # all other sets, among all sets of the list or among random parts of them
+    long = lists.withColumn("length", F.count("*").over(same)).where(F.col("length") >= SHORT_LIST)
+    long = long.join(long.groupBy("node").agg(F.sum("length").alias("common")), "node")
+    chosen = lambda i: F.xxhash64("node", F.lit(i)) % (1 << i % 8) == 0
+    first = {f"head_{i}": F.max(F.struct(F.when(chosen(i), F.col("common")), F.xxhash64("node", F.lit(i)), "node")).over(same) for i in range(HEADS)}
+    heads = long.withColumns(first)
     heads = heads.select("node", "n", F.posexplode(F.array(*(F.col(c)["node"] for c in first))).alias("order", "head")).where("node != head")
     heads = heads.groupBy("node", "n", "order", "head").count().groupBy("node", "n", "order").agg(F.max_by("head", "count").alias("head"), F.max("count").alias("shared"))
     heads = heads.where(F.col("shared") * 200 >= F.col("n") * (100 - percent)).select(F.least("node", "head").alias("a"), F.greatest("node", "head").alias("b")).distinct()
