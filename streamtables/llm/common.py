@@ -18,15 +18,25 @@ def workers_ready(df: DataFrame) -> SparkSession:
     return df.sparkSession
 
 
+#: Makes Spark delete a query's shuffle files when the query ends, not when its plan is garbage-collected.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` below the shared folder and read it back.
 
     The written table cuts the lineage: later steps, and the loss of an executor,
-    never run the steps before it again.
+    never run the steps before it again.  Its shuffle files are of no more use then
+    and go at once, so a job of many steps never holds the shuffles of all of them.
     """
     spark = df.sparkSession
     path = new_output_dir(spark, name)
-    df.write.option("compression", "zstd").parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
