@@ -208,23 +208,26 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
     # each set's closest relatives: the heads of most of its lists.  A head has the most in common with
     # all other sets, among all sets of the list or among random parts of them
     long = lists.withColumn("length", F.count("*").over(same)).where(F.col("length") >= SHORT_LIST)
-    long = long.join(long.groupBy("node").agg(F.sum("length").alias("common")), "node")
+    long = long.join(long.groupBy("node").agg(F.sum("length").alias("common"), F.count("*").alias("lists")), "node")
+    long = long.repartition("shingle")  # before the heads' columns are added, which are many times wider
     chosen = lambda i: F.xxhash64("node", F.lit(i)) % (1 << i % 8) == 0
     first = {f"head_{i}": F.max(F.struct(F.when(chosen(i), F.col("common")), F.xxhash64("node", F.lit(i)), "node")).over(same) for i in range(HEADS)}
-    heads = long.withColumns(first)
+    enough = lambda lists: F.col(lists) * 200 >= F.col("n") * (100 - percent)
+    heads = long.withColumns(first).where(enough("lists"))  # sets in fewer lists cannot share enough of them
     heads = heads.select("node", "n", F.posexplode(F.array(*(F.col(c)["node"] for c in first))).alias("order", "head")).where("node != head")
     heads = heads.groupBy("node", "n", "order", "head").count().groupBy("node", "n", "order").agg(F.max_by("head", "count").alias("head"), F.max("count").alias("shared"))
-    heads = heads.where(F.col("shared") * 200 >= F.col("n") * (100 - percent)).select(F.least("node", "head").alias("a"), F.greatest("node", "head").alias("b")).distinct()
+    heads = heads.where(enough("shared")).select(F.least("node", "head").alias("a"), F.greatest("node", "head").alias("b")).distinct()
     close = stored(confirmed(heads, sets, docs, text, words, percent, "close-pairs"), "close-links")
     groups = components(close, "close-groups")
 
     # the other pairs of the index, between groups only
     lists = lists.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    step = math.log(100 / percent)
-    lists = stored(lists.withColumn("block", F.floor(F.log("n") / step).cast("int")), "grouped-lists")
+    step = math.log(100 / percent) * 1.000001  # the sizes of similar sets are at most this far apart
+    width = 4 * step
+    lists = stored(lists.withColumn("block", F.floor(F.log("n") / width)), "grouped-lists")
     main = lists.groupBy("shingle", "root").count().groupBy("shingle").agg(F.max_by("root", "count").alias("main"), F.count("*").alias("groups")).where("groups > 1").drop("groups")
     others = lists.join(main, "shingle").where("root != main")
-    near = others.withColumn("block", F.explode(F.array(*(F.col("block") + i for i in (-2, -1, 0, 1, 2)))))
+    near = others.withColumn("block", F.explode(F.sequence(F.floor((F.log("n") - step) / width), F.floor((F.log("n") + step) / width))))
     x, y = near.alias("x"), lists.alias("y")
     rest = F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place"))
     total = F.col("x.n") + F.col("y.n")
