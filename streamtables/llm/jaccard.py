@@ -203,11 +203,12 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
     lists = sets.select("node", "n", F.posexplode("first").alias("place", "shingle"))
     same = Window.partitionBy("shingle")
     lists = lists.withColumns({"low": F.min("node").over(same), "high": F.max("node").over(same)}).where("low != high")
-    lists = stored(lists.select("shingle", "node", "n", "place").distinct(), "shingle-lists")
+    lists = lists.select("shingle", "node", "n", "place").distinct()
+    lists = stored(lists.withColumn("length", F.count("*").over(same)), "shingle-lists")
 
     # each set's closest relatives: the heads of most of its lists.  A head has the most in common with
     # all other sets, among all sets of the list or among random parts of them
-    long = lists.withColumn("length", F.count("*").over(same)).where(F.col("length") >= SHORT_LIST)
+    long = lists.where(F.col("length") >= SHORT_LIST)
     long = long.join(long.groupBy("node").agg(F.sum("length").alias("common"), F.count("*").alias("lists")), "node")
     long = long.repartition("shingle")  # before the heads' columns are added, which are many times wider
     chosen = lambda i: F.xxhash64("node", F.lit(i)) % (1 << i % 8) == 0
@@ -221,12 +222,14 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
     groups = components(close, "close-groups")
 
     # the other pairs of the index, between groups only
-    lists = lists.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    lists = lists.drop("length").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")).repartition("shingle")
+    lists = lists.withColumns({"low": F.min("root").over(same), "high": F.max("root").over(same)}).where("low != high").drop("low", "high")
+    lists = lists.withColumn("members", F.count("*").over(Window.partitionBy("shingle", "root")))
+    lists = lists.withColumn("main", F.max(F.struct("members", "root")).over(same)["root"]).drop("members")
     step = math.log(100 / percent) * 1.000001  # the sizes of similar sets are at most this far apart
     width = 4 * step
     lists = stored(lists.withColumn("block", F.floor(F.log("n") / width)), "grouped-lists")
-    main = lists.groupBy("shingle", "root").count().groupBy("shingle").agg(F.max_by("root", "count").alias("main"), F.count("*").alias("groups")).where("groups > 1").drop("groups")
-    others = lists.join(main, "shingle").where("root != main")
+    others = lists.where("root != main")
     near = others.withColumn("block", F.explode(F.sequence(F.floor((F.log("n") - step) / width), F.floor((F.log("n") + step) / width))))
     x, y = near.alias("x"), lists.alias("y")
     rest = F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place"))
@@ -234,7 +237,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
     fits = (F.col("x.root") != F.col("y.root")) & (F.least("x.n", "y.n") * 100 >= F.greatest("x.n", "y.n") * percent) & (rest * (100 + percent) >= total * percent)
     pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.block") == F.col("y.block")) & fits)
     pairs = pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
-    more = confirmed(pairs, sets, docs, text, words, percent, "other-pairs")
+    more = confirmed(stored(pairs, "found-pairs"), sets, docs, text, words, percent, "other-pairs")
 
     roots = components(close.union(more), "similar-groups")
     keys = sets.where("node is not null").groupBy("node").agg(F.min("key").alias("key")).join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
