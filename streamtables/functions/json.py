@@ -26,9 +26,14 @@ def parse_object(text: Column, ddl: str) -> Column:
 
 
 def is_object(text: Column, parsed: Column) -> Column:
-    """True when the text is exactly one well-formed JSON object."""
+    """True when the text is exactly one well-formed JSON object.
+
+    The parser stops at the end of the object; as an array's only element, the
+    text must also end there.
+    """
+    elements = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
     return (text.isNotNull() & parsed.isNotNull() & parsed[CORRUPT].isNull()
-            & text.rlike(_OBJECT_TEXT))
+            & text.rlike(_OBJECT_TEXT) & F.coalesce(elements == 1, F.lit(False)))
 
 
 def reject_reason(value: Column, text: Column, parsed: Column) -> Column:

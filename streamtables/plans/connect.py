@@ -145,6 +145,35 @@ def telemetry_collection_job(spark: SparkSession, tables_dir: str, topic: str =
     return spark.read.parquet(f"{out}/collections/{collection}")
 
 
+def device_daily_readings(payloads: DataFrame) -> DataFrame:
+    """Number, least, greatest and mean temperature per device and UTC day.
+
+    A reading is a JSON object whose ``temp`` is a number.  Copies of a QoS 1
+    message count once, on the day of the first delivery; any other delivery is a
+    message of its own.
+    """
+    text = J.value_text(F.col("payload"))
+    parsed = J.parse_object(text, "temp DOUBLE")
+    parts = F.split("mqtt_topic", "/", -1)
+    readings = payloads.select(
+        "mqtt_topic", "message_id", "payload", "qos", "received_at",
+        F.when(F.size(parts) > 2, F.get(parts, 1)).alias("device"),
+        F.when(J.is_object(text, parsed), parsed["temp"]).alias("temp"))
+    readings = readings.where(F.col("device").isNotNull() & F.col("temp").isNotNull())
+    again = F.col("qos").eqNullSafe(1)
+    once = (readings.where(again).groupBy("mqtt_topic", "message_id", "payload", "device", "temp")
+                    .agg(F.min("received_at").alias("received_at")))
+    columns = ["device", "received_at", "temp"]
+    messages = once.select(*columns).union(readings.where(~again).select(*columns))
+    return messages.groupBy("device", F.col("received_at").cast("date").alias("day")).agg(
+        F.count(F.lit(1)).alias("readings"), F.min("temp").alias("minTemp"),
+        F.max("temp").alias("maxTemp"), F.avg("temp").alias("avgTemp"))
+
+
+def device_daily_readings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return device_daily_readings(_table(spark, tables_dir, PAYLOADS_TABLE))
+
+
 # ---------------------------------------------------------------- text files
 
 LINE_BREAK = r"\r\n|\r|\n"

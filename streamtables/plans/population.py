@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamtables.functions import binary as B
@@ -59,6 +59,35 @@ def country_population_rows_job(spark: SparkSession, tables_dir: str, partition:
                        B.be_int32(F.col("value")).alias("population"))
 
 
+def population_history(records: DataFrame) -> DataFrame:
+    """Periods in which a country had one population; deletes leave gaps.
+
+    Neighbouring changes are compared within a day; a small table of each day's last
+    value and first change links the days, so no country is ordered in one task.
+    """
+    usable = records.where(F.col("key").isNotNull() & valid_value(F.col("value")))
+    at = usable.groupBy(T.utf8(F.col("key")).alias("country"), F.col("timestamp").alias("validFrom")).agg(
+        F.max_by(F.struct(B.be_int32(F.col("value")).alias("population")), F.struct("partition", "offset")).alias("state"))
+    at = at.withColumn("day", F.col("validFrom").cast("date"))
+    inside, days = Window.partitionBy("country", "day").orderBy("validFrom"), Window.partitionBy("country").orderBy("day")
+
+    last = at.groupBy("country", "day").agg(F.max_by("state", "validFrom").alias("last"))
+    last = last.select("country", "day", F.lag("last").over(days).alias("carried"))
+    before = F.coalesce(F.col("previous"), F.col("carried"))
+    changes = at.withColumn("previous", F.lag("state").over(inside)).join(last, ["country", "day"])
+    changes = changes.where(before.isNull() | ~before["population"].eqNullSafe(F.col("state.population")))
+
+    first = changes.groupBy("country", "day").agg(F.min("validFrom").alias("first"))
+    first = first.select("country", "day", F.lead("first").over(days).alias("next"))
+    periods = changes.withColumn("validTo", F.lead("validFrom").over(inside)).join(first, ["country", "day"])
+    return periods.where(F.col("state.population").isNotNull()).select(
+        "country", "validFrom", F.coalesce("validTo", "next").alias("validTo"), "state.population")
+
+
+def population_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return population_history(_records(spark, tables_dir))
+
+
 def compact_changelog_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each (partition, key)'s last record, written lz4-compressed to a new location."""
     df = _records(spark, tables_dir).select("partition", "offset", "key", "value", "timestamp")

@@ -262,6 +262,26 @@ def dedupe_redelivered_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedupe_redelivered(S.load(spark, tables_dir, PURCHASE_TABLE))
 
 
+def retail_daily_report(transactions: DataFrame) -> DataFrame:
+    """Purchases, customers, units and revenue per UTC day and lower-cased department.
+
+    Rejected transactions form groups of their own, which have no purchases.  They are
+    dropped after the aggregate: a filter next to the decoding would parse the JSON twice.
+    """
+    day, department, accepted = F.col("purchaseDate").cast("date"), F.lower("department"), F.col("reason").isNull()
+    report = transactions.groupBy(day.alias("day"), department.alias("department"), accepted.alias("accepted")).agg(
+        F.count_if(accepted).alias("purchases"), F.count_distinct("customerId").alias("customers"),
+        F.sum("quantity").alias("units"), F.sum("purchaseTotal").alias("revenue"))
+    return report.where("purchases > 0").drop("accepted")
+
+
+def retail_daily_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily report over accepted transactions; records that were sent again count once."""
+    prepare(spark)
+    sent = dedupe_redelivered(S.load(spark, tables_dir, PURCHASE_TABLE))
+    return retail_daily_report(masked_transactions(sent))
+
+
 def route_by_key_hash_job(spark: SparkSession, tables_dir: str, partitions: int = 6,
                           out_dir: str | None = None) -> DataFrame:
     """Target partition from murmur2 of the key bytes, as the producer partitioner does."""
