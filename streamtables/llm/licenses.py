@@ -1,8 +1,8 @@
 """Finding licence statements in texts.
 
-Runs of words that also occur in licence templates are compared with the templates by the
-Dice coefficient of their word pairs.  Two sets of very different size cannot reach the
-wanted coefficient, so sizes alone rule out most templates.
+Windows of the text are compared with licence templates by the Dice coefficient of their
+word pairs.  Windows of a very different size, or with few pairs of the template, cannot
+reach the wanted coefficient, so most texts and templates are ruled out by counting.
 """
 
 from __future__ import annotations
@@ -42,62 +42,119 @@ TEMPLATES = [
 
 #: ASCII letters in lower case, digits and all bytes above ASCII stay; the rest is space.
 NORMAL = bytes(ord(chr(b).lower()) if b < 128 and chr(b).isalnum() else b if b >= 128 else 32 for b in range(256))
+NOTICE = 100  # templates of at most so many words must match in the version they state
 FOUND = T.StructType().add("license", "string").add("score", "double").add("begin", "integer").add("end", "integer").add("passage", "binary")
 
 
 class Templates:
     """Word pairs of all templates, and the least score that counts."""
 
-    def __init__(self, templates: list[tuple[str, str]], least: float, gap: int = 3):
+    def __init__(self, templates: list[tuple[str, str]], least: float):
         split = [t.encode().translate(NORMAL).split() for _, t in templates]
+        self.names, self.least = [name for name, _ in templates], least
         self.words = {w: i + 1 for i, w in enumerate(dict.fromkeys(w for ws in split for w in ws))}
-        self.n, self.least, self.gap = len(self.words) + 1, least, gap
-        self.pairs = [(name, {self.words[a] * self.n + self.words[b] for a, b in zip(ws, ws[1:], strict=False)})
-                      for (name, _), ws in zip(templates, split, strict=True)]
-        self.known = np.zeros(self.n * self.n, bool)
-        self.known[[p for _, own in self.pairs for p in own]] = True
-        self.smallest = min((len(own) for _, own in self.pairs), default=1)
+        self.n = len(self.words) + 1
+        codes = [np.array([self.words[a] * self.n + self.words[b] for a, b in zip(ws, ws[1:], strict=False)], np.int64) for ws in split]
+        self.codes = np.unique(np.concatenate([*codes, np.zeros(1, np.int64)]))  # 0 is no pair of words
+        self.counts = np.zeros((len(self.codes), len(codes)), np.int16)
+        for t, own in enumerate(codes):
+            np.add.at(self.counts[:, t], np.searchsorted(self.codes, own), 1)
+        self.sizes = np.array([len(own) for own in codes], np.int64)
+        # a window that reaches the score shares at least so many pairs with the template, and is at most so long
+        self.shared = np.maximum(1, np.ceil(self.sizes * least / (2 - least) - 1e-9)).astype(np.int64)
+        self.longest = np.floor(self.sizes * (2 - least) / max(least, 1e-9) + 1e-9).astype(np.int64)
+        self.versions = [self.version_pairs(ws) if len(ws) <= NOTICE else set() for ws in split]
+
+    def version_pairs(self, words: list[bytes]) -> set[int]:
+        """Places in ``codes`` of the pairs that state a version."""
+        own = {self.words[a] * self.n + self.words[b] for a, b in zip(words, words[1:], strict=False) if b.isdigit() and (a == b"version" or a[-1:].isdigit())}
+        return set(np.searchsorted(self.codes, sorted(own)).tolist())
+
+    def windows(self, t: int, places: np.ndarray, pairs: np.ndarray) -> list[tuple[float, float, int, int, int]]:
+        """(lead over the least score, score, template, first pair, last pair) of the best window from each start.
+
+        ``places`` [pairs of the text that occur in a template] are ascending positions, ``pairs`` their places in ``codes``.
+        """
+        often = self.counts[pairs, t]
+        at, own, often = places[often > 0], pairs[often > 0], often[often > 0]
+        size, shared = int(self.sizes[t]), int(self.shared[t])
+        if len(at) < shared:
+            return []
+        starts = np.flatnonzero(at[shared - 1 :] - at[: len(at) - shared + 1] < self.longest[t])
+        if not len(starts):
+            return []
+        # a pair counts as often as the template has it: not if that many equal ones lie before it in the window
+        order = np.argsort(own, kind="stable")
+        rank, back = np.arange(len(order)), often[order].astype(np.int64)
+        same = (rank >= back) & (own[order[np.maximum(rank - back, 0)]] == own[order])
+        full = np.full(len(at), -1)
+        full[order[same]] = order[(rank - back)[same]]
+        ends = np.searchsorted(at, at[starts] + self.longest[t])
+        out = []
+        for a, end in zip(starts.tolist(), ends.tolist(), strict=True):
+            both = 2 * np.cumsum(full[a:end] < a)
+            sizes = at[a:end] - at[a] + 1 + size
+            scores = both / sizes
+            k = int(scores.argmax())
+            if scores[k] >= self.least and scores[k] > 0:
+                out.append((float(both[k] - self.least * sizes[k]), float(scores[k]), t, int(at[a]), int(at[a + k])))
+        return out
+
+    def statements(self, places: np.ndarray, pairs: np.ndarray) -> list[tuple[int, int, str, float]]:
+        """(first pair, last pair, licence, score) of windows that do not overlap, those with the largest lead first."""
+        kinds, often = np.unique(pairs, return_counts=True)
+        likely = np.flatnonzero(np.minimum(self.counts[kinds], often[:, None]).sum(axis=0) >= self.shared)
+        found = [w for t in likely.tolist() for w in self.windows(t, places, pairs)]
+        if not found:
+            return []
+        out, taken = [], np.zeros(int(places[-1] - places[0]) + 2, bool)
+        for _, score, t, a, b in sorted(found, key=lambda w: (-w[0], w[2], w[3])):
+            own = slice(a - int(places[0]), b + 2 - int(places[0]))  # its words, one more than its pairs
+            inside = pairs[np.searchsorted(places, a) : np.searchsorted(places, b, "right")] if self.versions[t] else ()
+            if not taken[own].any() and self.versions[t].issubset(inside):
+                taken[own] = True
+                out.append((a, b, self.names[t], score))
+        return out
 
     def scan(self, text: bytes) -> list[tuple[str, float, int, int, bytes]]:
         """(licence, score, begin, end, passage) of each statement; begin and end are byte positions."""
         normal = text.translate(NORMAL)
         words = normal.split()
         ids = np.fromiter((self.words.get(w, 0) for w in words), np.int64, len(words))
-        codes = ids[:-1] * self.n + ids[1:]
-        hits = np.flatnonzero(self.known[codes])
-        if not len(hits):
+        places = np.flatnonzero((ids[:-1] > 0) & (ids[1:] > 0))
+        codes = ids[places] * self.n + ids[places + 1]
+        pairs = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
+        known = self.codes[pairs] == codes
+        places, pairs = places[known], pairs[known]
+        found, open_ = [], [(0, len(words))]
+        while open_:  # what lies between statements may hold smaller ones
+            begin, end = open_.pop()
+            own = slice(*np.searchsorted(places, [begin, end - 1]))
+            if own.start < own.stop and (new := sorted(self.statements(places[own], pairs[own]))):
+                found += new
+                open_ += zip([begin, *(b + 2 for _, b, *_ in new)], [*(a for a, *_ in new), end], strict=True)
+        if not found:
             return []
-        out, places = [], None
-        for run in np.split(hits, np.flatnonzero(np.diff(hits) > self.gap) + 1):
-            # pairs outside all templates count too, each as a pair of its own
-            own = set(codes[run].tolist())
-            size = len(own) + int(run[-1] - run[0] + 1 - len(run))
-            if 2 * len(run) < self.least * (size + self.smallest):
-                continue
-            scores = [(2 * len(own & pairs) / (size + len(pairs)), name) for name, pairs in self.pairs
-                      if 2 * min(size, len(pairs)) >= self.least * (size + len(pairs))]
-            score, name = max(scores, key=lambda s: s[0], default=(0.0, ""))
-            if score >= self.least and score > 0:
-                places = places or [m.span() for m in re.finditer(rb"[^ ]+", normal)]
-                a, b = places[run[0]][0], places[run[-1] + 1][1]
-                out.append((name, score, a, b, text[a:b]))
-        return out
+        spans = [m.span() for m in re.finditer(rb"[^ ]+", normal)]
+        return [(name, score, spans[a][0], spans[b + 1][1], text[spans[a][0] : spans[b + 1][1]]) for a, b, name, score in sorted(found)]
 
 
 def find_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text", templates: list[tuple[str, str]] | None = None,
                   least: float = 0.8) -> DataFrame:
     """A row (key, license, score, begin, end, passage) for each licence statement in the whole texts.
 
-    Case and punctuation do not matter.  Of several fitting templates the best one counts,
-    and of equal ones the first.  Null and empty texts have no statements; repeated rows
+    Case and punctuation do not matter.  Statements never overlap: of several fitting ones
+    the one furthest above ``least`` for its length counts, and of equal ones the first.  A
+    short notice only fits if the text states the same version.  Null and empty texts have no statements; repeated rows
     are reported as often as they are there.
     """
     workers_ready(docs)
     rows = docs.select(F.col(key), F.col(text).cast("binary").alias("_text"))
     schema = T.StructType([rows.schema[key], *FOUND.fields])
-    tool = Templates(TEMPLATES if templates is None else templates, least)
+    source = docs.sparkSession.sparkContext.broadcast(Templates(TEMPLATES if templates is None else templates, least))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tool = source.value
         for batch in batches:
             found = [(i, *f) for i, t in enumerate(texts_as_bytes(batch.column("_text"))) for f in tool.scan(t)]
             columns = list(zip(*found, strict=True)) or [[]] * 6

@@ -119,6 +119,15 @@ def test_licences_are_found_whatever_their_case_and_punctuation(spark):
     assert set(found) == {len(ODD), len(ODD) + 2}
 
 
+def test_neighbouring_licence_statements_do_not_hide_each_other():
+    tool = licenses.Templates(licenses.TEMPLATES, 0.8)
+    names = lambda text: [(name, passage) for name, _, _, _, passage in tool.scan(text)]
+    assert names(b"Released under the MIT License. Licensed under the Apache License, Version 2.0.") == [
+        ("MIT", b"Released under the MIT License"), ("Apache-2.0", b"Licensed under the Apache License, Version 2.0")]
+    assert names(b"This work is licensed under CC BY 4.0.") == [("CC-BY-4.0", b"licensed under CC BY 4.0")]
+    assert names(b"Licensed under CC BY 4.0. " * 50) == [("CC-BY-4.0", b"Licensed under CC BY 4.0")] * 50
+
+
 def test_language_of_held_out_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     got = language.language_job(spark, sf001).join(docs.select("doc_id", "lang"), "doc_id").where("held_out and lang is not null")
