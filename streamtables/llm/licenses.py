@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import types as T
 
 from streamtables.llm.common import texts_as_bytes, workers_ready
 
-#: Common statements and notices, as (licence, text).
+#: Common statements and notices, as (licence, text).  All BSD licences open with the same sentence.
 TEMPLATES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
@@ -33,13 +34,60 @@ TEMPLATES = [
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
                 "the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
 ]
 
+GNU = [("GPL", "General", "program", ("1", "2", "3")), ("LGPL", "Library General", "library", ("2",)), ("LGPL", "Lesser General", "library", ("2", "2.1", "3")),
+       ("AGPL", "Affero General", "program", ("3",))]
+CREATIVE_COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
+                    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+NAMED = [("Apache-2.0", "Apache License 2.0"), ("Apache-1.1", "Apache License, Version 1.1"), ("ISC", "ISC License"), ("Zlib", "zlib License"),
+         ("BSD-2-Clause", "BSD 2-Clause License"), ("BSD-3-Clause", "BSD 3-Clause License"), ("BSL-1.0", "Boost Software License, Version 1.0"),
+         ("MPL-1.1", "Mozilla Public License, Version 1.1"), ("MPL-2.0", "Mozilla Public License, Version 2.0"),
+         ("EPL-1.0", "Eclipse Public License, Version 1.0"), ("EPL-2.0", "Eclipse Public License, Version 2.0")]
+
+
+def notices() -> Iterator[tuple[str, str]]:
+    """Standard notices of the licences that come in versions and variants."""
+    for short, title, work, versions in GNU:
+        for v in versions:
+            name, whole = f"{short}-{v if '.' in v else v + '.0'}", f"GNU {title} Public License"
+            free = f"This {work} is free software; you can redistribute it and/or modify it under the terms of the {whole} as published by the Free Software Foundation"
+            yield name, f"This work is licensed under the {whole}, version {v}."
+            yield name, f"{free}; either version {v} of the License, or (at your option) any later version."
+            yield name, f"{free}; version {v} of the License."
+    for kind, title in CREATIVE_COMMONS.items():
+        for v, port in (("1.0", "Generic"), ("2.0", "Generic"), ("2.5", "Generic"), ("3.0", "Unported"), ("4.0", "International")):
+            yield f"CC-{kind}-{v}", f"Licensed under CC {kind} {v}."
+            yield f"CC-{kind}-{v}", f"This work is licensed under a Creative Commons {title} {v} {port} License."
+    for name, title in NAMED:
+        yield name, f"Licensed under the {title}."
+        yield name, f"Released under the {title}."
+    yield "CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."
+    yield "MPL-2.0", ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, "
+                      "You can obtain one at https://mozilla.org/MPL/2.0/.")
+    yield "MPL-1.1", ("The contents of this file are subject to the Mozilla Public License Version 1.1 (the \"License\"); you may not use this file except in "
+                      "compliance with the License. You may obtain a copy of the License at http://www.mozilla.org/MPL/")
+
+
+def full_texts() -> Iterator[tuple[str, str]]:
+    """The whole texts of common licences; those of the BSD family also without their disclaimer."""
+    for file in sorted((files("streamtables.llm") / "license_texts").iterdir(), key=lambda f: f.name):
+        name, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+        yield name, text
+        if name.startswith("BSD-"):
+            yield name, text[: text.index("THIS SOFTWARE IS PROVIDED")]
+
+
+def standard_templates() -> list[tuple[str, str]]:
+    """All templates, read where the job starts."""
+    return [*TEMPLATES, *notices(), *full_texts()]
+
+
 #: ASCII letters in lower case, digits and all bytes above ASCII stay; the rest is space.
 NORMAL = bytes(ord(chr(b).lower()) if b < 128 and chr(b).isalnum() else b if b >= 128 else 32 for b in range(256))
 NOTICE = 100  # templates of at most so many words must match in the version they state
@@ -151,7 +199,7 @@ def find_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text", temp
     workers_ready(docs)
     rows = docs.select(F.col(key), F.col(text).cast("binary").alias("_text"))
     schema = T.StructType([rows.schema[key], *FOUND.fields])
-    source = docs.sparkSession.sparkContext.broadcast(Templates(TEMPLATES if templates is None else templates, least))
+    source = docs.sparkSession.sparkContext.broadcast(Templates(standard_templates() if templates is None else templates, least))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tool = source.value

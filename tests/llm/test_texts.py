@@ -128,6 +128,21 @@ def test_neighbouring_licence_statements_do_not_hide_each_other():
     assert names(b"Licensed under CC BY 4.0. " * 50) == [("CC-BY-4.0", b"Licensed under CC BY 4.0")] * 50
 
 
+def test_licences_are_told_apart_from_their_neighbours(spark):
+    notice = ("This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by "
+              "the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+    whole = dict(reversed([t for t in licenses.full_texts() if len(t[1]) > 500]))
+    opening = whole["BSD-2-Clause"].partition(":")[0]
+    want = {notice.format("program", "General", "2"): "GPL-2.0", notice.format("program", "General", "3"): "GPL-3.0",
+            notice.format("library", "Lesser General", "2.1"): "LGPL-2.1", notice.format("library", "Lesser General", "3"): "LGPL-3.0",
+            opening: "BSD", "Licensed under CC BY-SA 3.0": "CC-BY-SA-3.0", notice.format("program", "General", "9"): None,
+            **{text: name for name, text in whole.items()}}
+    found = licenses.find_licenses(table(spark, list(want))).groupBy("doc_id").agg(F.collect_list("license").alias("names")).collect()
+    got = {r.doc_id: r.names for r in found}
+    assert [got.get(i) for i in range(len(want))] == [name and [name] for name in want.values()]
+    assert {"GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0", "Apache-2.0", "ISC", "BSD-2-Clause", "BSD-3-Clause"} <= set(whole)
+
+
 def test_language_of_held_out_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     got = language.language_job(spark, sf001).join(docs.select("doc_id", "lang"), "doc_id").where("held_out and lang is not null")
