@@ -4,7 +4,8 @@ Every source is a queue of tokens.  Deficit round-robin fills each window: a que
 its share of the window, hands over whole tokens and carries the rest of its claim into
 the next window.  After a fixed number of windows all claims are settled, so the same
 pattern repeats.  The place of a document in its queue then tells its windows, and every
-partition can fill its part of any window on its own.
+partition can fill its part of any window on its own.  Small sources share a queue, in
+which they take turns in proportion to their tokens.
 """
 
 from __future__ import annotations
@@ -26,7 +27,8 @@ from streamtables.llm.common import read_bytes, stored, texts_as_bytes, tokenize
 
 SIZE = 4096
 PERIOD = 64  # windows after which no queue is owed anything
-QUEUES = 64  # sources beyond the largest ones share the last queue
+QUEUES = 64  # sources without a target, beyond the largest ones, share the last queue
+TURNS = 50_000  # of the shared queue that are put in order together
 CACHED_WORDS = 400_000
 
 
@@ -184,6 +186,36 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int, text: str, queue: str
     return docs.mapInArrow(run, T.StructType([*keep, *added.fields]))
 
 
+def shared_turns(sources: DataFrame, turn: int) -> DataFrame:
+    """(_source, k, turn_at): where the k-th ``turn`` tokens of each source lie in a queue that all ``sources`` share.
+
+    Fair queueing by virtual time: the turns of each source are spread evenly over the whole
+    queue, so every stretch of it holds the sources in proportion to their ``tokens``.
+    """
+    turns = F.ceil(F.col("tokens") / turn)
+    total = sources.agg(F.sum(turns)).first()[0] or 0
+    phase = F.pmod(F.xxhash64("_source"), F.lit(1 << 20)) / (1 << 20)  # else all sources of one turn would come at the same time
+    rows = sources.select("_source", "tokens", turns.alias("turns"), F.explode(F.sequence(F.lit(0).cast("long"), turns - 1)).alias("k"))
+    rows = rows.select("_source", "k", F.least(F.lit(turn), F.col("tokens") - F.col("k") * turn).alias("length"), ((F.col("k") + phase) / F.col("turns")).alias("time"))
+    rows = rows.withColumn("stretch", F.floor(F.col("time") * (total // TURNS + 1)))
+    earlier = Window.orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    stretches = rows.groupBy("stretch").agg(F.sum("length").alias("all")).select("stretch", F.coalesce(F.sum("all").over(earlier), F.lit(0)).alias("first"))
+    inside = Window.partitionBy("stretch").orderBy("time", "_source", "k").rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("before", F.coalesce(F.sum("length").over(inside), F.lit(0)))
+    return rows.join(stretches, "stretch").select("_source", "k", (F.col("first") + F.col("before")).alias("turn_at"))
+
+
+def cut_into_turns(placed: DataFrame, turns: DataFrame, turn: int) -> DataFrame:
+    """Documents placed in their source, cut where its turns end and placed in the shared queue."""
+    end = F.col("at") + F.col("doc_tokens")
+    cut = placed.withColumn("k", F.explode(F.sequence(F.floor(F.col("at") / turn), F.floor((end - 1) / turn))))
+    begin = F.greatest(F.col("k") * turn, F.col("at"))
+    length = F.least((F.col("k") + 1) * turn, end) - begin
+    ids = F.substring("ids", ((begin - F.col("at")) * 4 + 1).cast("int"), (length * 4).cast("int"))
+    cut = cut.select("_key", "_source", "k", ids.alias("ids"), "queue", (begin - F.col("k") * turn).alias("in_turn"), (begin - F.col("at")).alias("start"), "doc_tokens")
+    return cut.join(turns, ["_source", "k"]).withColumn("at", F.col("turn_at") + F.col("in_turn")).select(placed.columns)
+
+
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, key: str = "doc_id", text: str = "text", source: str = "source",
                    targets: dict[str, float] | None = None, size: int = SIZE) -> DataFrame:
     """Pack every document, followed by ``end_id``, into sequences of ``size`` tokens.
@@ -192,6 +224,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, key: str = "doc
     ``ids`` as little-endian 32-bit numbers, ``doc_tokens``, ``sequence_id`` and ``offset``.
     ``targets`` gives the wanted share of each source; without it every source keeps its
     share of all tokens.  Sources without a target come when the others are used up.
+    The plan of the windows grows with the square of the number of targets.
 
     A null text counts as empty and still gives its end token.  A null source is a source
     of its own.  Repeated rows are packed as often as they come, in no given order.
@@ -202,17 +235,24 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, key: str = "doc
     parts = coded.groupBy("part", "_source").agg(F.sum(F.octet_length("ids") / 4).cast("long").alias("tokens"))
     by_source = parts.groupBy("_source").agg(F.sum("tokens").alias("tokens"))
     first = F.lit(False) if targets is None else F.col("_source").isin(list(targets))
-    largest = [r._source for r in by_source.orderBy(first.desc(), F.desc("tokens"), "_source").limit(QUEUES - 1).collect()]
-    number = F.coalesce(F.array_position(F.lit(largest).cast("array<string>"), F.col("_source")), F.lit(0)).cast("int")
-    parts = parts.withColumn("queue", F.when(number > 0, number - 1).otherwise(len(largest)))
-    before = Window.partitionBy("queue").orderBy("part", "_source").rowsBetween(Window.unboundedPreceding, -1)
-    bases = parts.withColumn("base", F.coalesce(F.sum("tokens").over(before), F.lit(0))).drop("tokens")
-    totals = np.zeros(len(largest) + 1, np.int64)
-    for r in parts.groupBy("queue").agg(F.sum("tokens").alias("tokens")).collect():
-        totals[r.queue] = r.tokens
+    own = max(QUEUES - 1, len(targets or ()))
+    largest = {r._source: r.tokens for r in by_source.orderBy(first.desc(), F.desc("tokens"), "_source").limit(own).collect()}
+    number = F.coalesce(F.array_position(F.lit(list(largest)).cast("array<string>"), F.col("_source")), F.lit(0)).cast("int")
+    queue = F.when(number > 0, number - 1).otherwise(len(largest))
+    before = Window.partitionBy("_source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    bases = parts.select("part", "_source", queue.alias("queue"), F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("base"))
+    others = by_source.where(number == 0)
+    shared = others.agg(F.sum("tokens")).first()[0] or 0
+    totals = np.array([*largest.values(), shared], np.int64)
     weights = totals.astype(float) if targets is None else np.array([*(targets.get(s, 0.0) for s in largest), 0.0])
     plan = docs.sparkSession.sparkContext.broadcast(plan_windows(totals, weights, size))
-    placed = coded.join(bases, ["part", "_source"]).select("_key", "ids", "queue", (F.col("base") + F.col("queue_start")).alias("at"))
+    placed = coded.join(bases, ["part", "_source"]).select("_key", "_source", "ids", "queue", (F.col("base") + F.col("queue_start")).alias("at"),
+                                                           F.lit(0).cast("long").alias("start"), (F.octet_length("ids") / 4).cast("long").alias("doc_tokens"))
+    if shared:
+        turn = max(1, size // QUEUES)
+        rest = cut_into_turns(placed.where(F.col("queue") == len(largest)), shared_turns(others, turn), turn)
+        placed = placed.where(F.col("queue") < len(largest)).unionByName(rest)
+    placed = placed.drop("_source")
     schema = T.StructType([T.StructField(key, docs.schema[key].dataType)])
     schema = schema.add("start", "long").add("length", "long").add("ids", "binary").add("doc_tokens", "long").add("sequence_id", "long").add("offset", "long")
 
@@ -222,13 +262,12 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, key: str = "doc
             for k in range(0, whole.num_rows, 1000):
                 batch = whole.slice(k, 1000)
                 owner, out = [], []
-                for i, (ids, queue, at) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("ids", "queue", "at")), strict=True)):
+                for i, (ids, queue, at, begin, n) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("ids", "queue", "at", "start", "doc_tokens")), strict=True)):
                     if queue not in queues:
                         queues[queue] = Queue(plan.value, queue)
-                    n = len(ids) // 4
-                    for start, length, window, offset in queues[queue].pieces(at, n):
+                    for start, length, window, offset in queues[queue].pieces(at, len(ids) // 4):
                         owner.append(i)
-                        out.append((start, length, ids[4 * start : 4 * (start + length)], n, window, offset))
+                        out.append((begin + start, length, ids[4 * start : 4 * (start + length)], n, window, offset))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("_key").take(pa.array(owner, pa.int64())),
                      *(pa.array(c, pa.binary() if i == 2 else pa.int64()) for i, c in enumerate(zip(*out, strict=True)))], names=schema.names)

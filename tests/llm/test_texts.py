@@ -112,6 +112,25 @@ def test_windows_follow_the_targets():
     assert (sum(s.takes.sum(axis=0) * s.repeats for s in plan) == [400_000, 300_000, 50]).all()
 
 
+def test_each_of_many_sources_keeps_its_share(spark):
+    path, sources = f"{FOLDER}/word_bpe_49k.json", 100
+    rows = [(i, "word " * 99, f"s{i // 20:03}") for i in range(20 * sources)]  # 2000 tokens of each source, one source after the other
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartitionByRange(4, "doc_id")
+    pieces = packing.pack_documents(docs, path, 2, size=1024).toPandas().sort_values(["doc_id", "start"])
+    assert (pieces.start == pieces.groupby("doc_id").length.cumsum() - pieces.length).all()
+    assert (pieces.groupby("doc_id").length.sum() == 100).all() and len(set(pieces.doc_id)) == len(rows)
+    places = pieces.sort_values(["sequence_id", "offset"])
+    assert (places.offset == places.groupby("sequence_id").length.cumsum() - places.length).all()
+    early = pieces[pieces.sequence_id < pieces.sequence_id.max() // 2].groupby(pieces.doc_id // 20).length.sum()
+    assert len(early) == sources and early.between(900, 1100).all()
+
+    targets = {f"s{i:03}": 2.0 if i == 99 else 1.0 for i in range(20, sources)}
+    pieces = packing.pack_documents(docs, path, 2, size=1024, targets=targets).toPandas()
+    early = pieces[pieces.sequence_id < 50].groupby(pieces.doc_id // 20).length.sum()
+    assert set(early.index) == set(range(20, sources))
+    assert abs(early[99] - 50 * 1024 * 2 / 81) < 20 and (early.drop(99) - 50 * 1024 / 81).abs().max() < 20
+
+
 def test_licences_are_found_whatever_their_case_and_punctuation(spark):
     texts = [*ODD, "Some words.\nRELEASED under the MIT license!\nMore words.", "of the work under the version", licenses.TEMPLATES[2][1] + " more"]
     found = {r.doc_id: (r.license, bytes(r.passage)) for r in licenses.find_licenses(table(spark, texts)).collect()}
