@@ -93,12 +93,18 @@ class Scorer:
 
 
 def fit(texts: list[bytes], labels: np.ndarray, rounds: int = 6, batch: int = 32, seed: int = 11) -> ConvModel:
-    """Train by backpropagation with Adam; both labels weigh the same in the loss."""
+    """Train by backpropagation with Adam; both labels weigh the same in the loss.
+
+    Without texts of both labels there is nothing to learn, and every text scores 0.5.
+    """
     rng = np.random.default_rng(seed)
     draw = lambda *shape, scale: (rng.standard_normal(shape) * scale).astype(np.float32)
     model = ConvModel(draw(256, WIDTH, scale=0.5), draw(STEP * WIDTH, FILTERS, scale=0.2), draw(STEP * WIDTH, FILTERS, scale=0.2),
                       np.zeros(FILTERS, np.float32), draw(FILTERS, scale=0.2), np.zeros(1, np.float32))
-    share = float(np.clip(labels.mean(), 0.01, 0.99)) if len(labels) else 0.5
+    if len(set(labels.tolist())) < 2:
+        model.out[:] = 0
+        return model
+    share = float(np.clip(labels.mean(), 0.01, 0.99))
     params = model.arrays()
     first, second, step = [np.zeros_like(p) for p in params], [np.zeros_like(p) for p in params], 0
     for _ in range(rounds):
@@ -134,8 +140,8 @@ def fit_on_sample(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
                   sample_rows: int = 3000, sample_chars: int = 6000) -> ConvModel:
     """Fit on about ``sample_rows`` labelled documents of each label, at most ``sample_chars`` of each.
 
-    Labels are 0 and 1; others, and null texts, are left out.  With no labelled documents
-    the model is untrained.
+    Labels are 0 and 1; others, and null texts, are left out.  Without
+    documents of both labels every text scores 0.5.
     """
     picked = label_sample(labels.select(F.col(key), F.col(label).cast("int").alias("y")).where("y in (0, 1)"), key, "y", sample_rows)
     found = docs.select(key, F.col(text).alias("t")).where("t is not null").join(F.broadcast(picked), key)
