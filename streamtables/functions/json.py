@@ -6,11 +6,15 @@ object; everything else is rejected with a reason, never with its payload.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-CORRUPT = "_corrupt_record"
 _OBJECT_TEXT = r"(?s)^\s*\{.*\}\s*$"
+END = "_end"
 
 
 def value_text(value: Column) -> Column:
@@ -18,42 +22,42 @@ def value_text(value: Column) -> Column:
     return F.when(F.is_valid_utf8(value), value.cast("string"))
 
 
-def parse_object(text: Column, ddl: str) -> Column:
-    """Parse JSON text against a layout; malformed text fills the corrupt field."""
-    return F.from_json(text, f"{ddl}, {CORRUPT} STRING",
-                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT,
-                        "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+def _parse_to_end(text: Column, ddl: str) -> tuple[Column, Callable[[Column], Column]]:
+    """Parse a text as the first element of an array, and a function that picks it out if the text is one object.
 
+    The parser stops where the outermost value ends, so brackets in a text could end the array early
+    and hide what follows.  The second element is a marker that no text can know: found in its place, it
+    shows that the text was a single value.
+    """
+    marker = uuid.uuid4().hex
+    array = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{END}":"{marker}"}}]')), f"array<struct<{_fields(ddl)}, {END}: string>>",
+                        {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return array, lambda found: F.when((F.size(found) == 2) & (F.get(found, 1)[END] == marker) & text.rlike(_OBJECT_TEXT), F.get(found, 0))
 
-def is_object(text: Column, parsed: Column) -> Column:
-    """True when the text is exactly one well-formed JSON object.
 
-    The parser stops at the end of the object; as an array's only element, the
-    text must also end there.
-    """
-    elements = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
-    return (text.isNotNull() & parsed.isNotNull() & parsed[CORRUPT].isNull()
-            & text.rlike(_OBJECT_TEXT) & F.coalesce(elements == 1, F.lit(False)))
+def _fields(ddl: str) -> str:
+    return StructType.fromDDL(ddl).simpleString()[len("struct<") : -1]
 
 
-def reject_reason(value: Column, text: Column, parsed: Column) -> Column:
-    """'null', 'utf8' or 'json' for a value that does not decode, in that precedence."""
-    return (F.when(value.isNull(), F.lit("null"))
-            .when(~F.is_valid_utf8(value), F.lit("utf8"))
-            .when(~is_object(text, parsed), F.lit("json")))
+def parse_object(text: Column, ddl: str) -> Column:
+    """The text as a struct if it is exactly one well-formed JSON object, else null."""
+    array, pick = _parse_to_end(text, ddl)
+    return pick(array)
+
 
+def decode_values(df: DataFrame, ddl: str, value_col: str = "value", out: str = "json") -> DataFrame:
+    """Add ``out`` (the parsed struct, null unless the value decodes) and ``reason``.
 
-def decode_values(df, ddl: str, value_col: str = "value", out: str = "json"):
-    """Add ``out`` (the parsed struct, null unless the value decodes) and ``reason``."""
+    The reason is 'null', 'utf8' or 'json' for a value that does not decode, in that precedence.
+    """
     value = F.col(value_col)
     # the text and its parse are columns of their own, so each is computed once
     # per record and only referenced by the expressions that follow
     staged = df.withColumn("_text", value_text(value))
-    staged = staged.withColumn("_parsed", parse_object(F.col("_text"), ddl))
-    reason = reject_reason(value, F.col("_text"), F.col("_parsed"))
-    return (staged.withColumn("reason", reason)
-                  .withColumn(out, F.when(F.col("reason").isNull(), F.col("_parsed")))
-                  .drop("_text", "_parsed"))
+    array, pick = _parse_to_end(F.col("_text"), ddl)
+    staged = staged.withColumn("_array", array).withColumn(out, pick(F.col("_array")))
+    reason = F.when(value.isNull(), "null").when(F.col("_text").isNull(), "utf8").when(F.col(out).isNull(), "json")
+    return staged.withColumn("reason", reason).drop("_text", "_array")
 
 
 def number(text: Column, default: float | int | None = 0, to: str = "double") -> Column:

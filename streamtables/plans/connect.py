@@ -158,7 +158,7 @@ def device_daily_readings(payloads: DataFrame) -> DataFrame:
     readings = payloads.select(
         "mqtt_topic", "message_id", "payload", "qos", "received_at",
         F.when(F.size(parts) > 2, F.get(parts, 1)).alias("device"),
-        F.when(J.is_object(text, parsed), parsed["temp"]).alias("temp"))
+        parsed["temp"].alias("temp"))
     readings = readings.where(F.col("device").isNotNull() & F.col("temp").isNotNull())
     again = F.col("qos").eqNullSafe(1)
     once = (readings.where(again).groupBy("mqtt_topic", "message_id", "payload", "device", "temp")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from streamtables.functions import binary as B
 from streamtables.functions import text as T
 from streamtables.functions.numbers import saturating_int
+from streamtables.functions import json as J
 from streamtables.functions.times import parse_json_time
 from streamtables.plans.retail import mask_card
 
@@ -95,3 +96,15 @@ def test_json_time_forms(spark):
     assert got[:5] == [t] * 5
     assert got[5] == t + dt.timedelta(microseconds=5)
     assert got[6:] == [None, None]
+
+
+def test_only_whole_json_objects_decode(spark):
+    # deliberately broken values, made up for the test
+    bad = ['{"a":1}] x}', '{"a":1}]}', '{"a":1}],{"a":2}', '{"a":1},{"a":2}', '{"a":1} {"a":2}', '{"a":1} x}', '[{"a":1}]', '{"a":1', "",
+           '{"a":1},"x"]}', "{'a':1}", '{"a":NaN}', "1", "null"]
+    good = {'{"a":1}': "1", ' {"a":"]}"}\n': "]}", '{"b":[1,{"a":2}]}': None, "{}": None, '{"a":{"c":1}}': '{"c":1}', '{"a":null}': None}
+    rows = [(t.encode(),) for t in [*bad, *good]] + [(None,), (b'{"a":"\xff"}',)]
+    df = J.decode_values(spark.createDataFrame(rows, "value binary"), "a STRING")
+    got = [(r.reason, r.json and r.json.a) for r in df.collect()]
+    assert got == [("json", None)] * len(bad) + [(None, v) for v in good.values()] + [("null", None), ("utf8", None)]
+    assert df._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1

@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from streamtables.plans import messages, retail, sales
+from streamtables.operators.joins import latest_per_key, window_join
+from streamtables.plans import messages, profiles, retail, sales
 from streamtables.session import new_output_dir
 from streamtables.sources import topics as S
-from streamtables.streaming import backups, champions, customers
+from streamtables.streaming import backups, champions, customers, joins
 
 CUTS = ["2026-03-01", "2026-03-08 12:00", "2026-03-20", "2026-04-01"]
 
@@ -88,3 +89,32 @@ def test_open_days_resume_and_closed_days_are_written_once(spark, data_dir):
     got = {d.windowStart: ([tuple(m) for m in d.messages], d.closed) for d in days.collect()}
     assert got == {day: (found, day + dt.timedelta(days=1) <= passed) for day, found in listed.items()}
     assert spark.read.text(f"{out}/documents").count() == sum(closed for _, closed in got.values()) > 0
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "full"])
+def test_stream_joins_equal_batch_joins(spark, data_dir, how):
+    records = S.load(spark, f"{data_dir}/sf0.001", "profile_log")
+    out = new_output_dir(spark, "test")
+    # made up: later records of other users, which tell that all others have come
+    later = records.where("topic = 'user-info'").limit(1).withColumn("timestamp", F.lit("2026-05-01").cast("timestamp"))
+    later = later.withColumns({"offset": F.lit(10**9).cast("long"), "value": F.lit(b"none,x,1")})
+    last = later.union(later.withColumn("topic", F.lit("user-address")).withColumn("value", F.lit(b"nobody,x,y")).select(later.columns))
+    for part in [*weeks(records), last]:
+        arrive(part, f"{out}/landing")
+        joined = joins.stream_user_addresses(spark, f"{out}/landing", out, bound_ms=5000, how=how)
+    sides = [profiles.keyed_by_first_field(S.once(records.where(F.col("topic") == t), S.RECORD_ID)) for t in (profiles.USERS, profiles.ADDRESSES)]
+    want = window_join(*sides, 5000, how)
+    found = joined.select(want.columns)
+    assert want.count() > 0
+    assert rows(found) == rows(want)
+
+
+def test_latest_results_are_kept_by_a_second_query(spark, data_dir):
+    records = S.load(spark, f"{data_dir}/sf0.001", "profile_log")
+    out = new_output_dir(spark, "test")
+    for part in weeks(records):
+        arrive(part, f"{out}/landing")
+        latest = joins.stream_latest_addresses(spark, f"{out}/landing", out)
+    want = latest_per_key(spark.read.schema(joins.PAIR).parquet(f"{out}/joined"))
+    assert rows(latest) == rows(want)
+    assert latest.groupBy("key").count().where("count > 1").count() == 0 < latest.count()
