@@ -17,6 +17,7 @@ from streamtables.operators.running import assign_offsets
 from streamtables.session import new_output_dir, prepare
 from streamtables.sinks import files as sinks
 from streamtables.sources import topics as S
+from streamtables.streaming.runs import read_table_stream, run_until_done
 
 SALES_TABLE = "sales_log"
 ORDERS_TABLE = "shop_orders"
@@ -38,7 +39,7 @@ def write_topic_job(spark: SparkSession, tables_dir: str, topic: str = "sales-co
     prepare(spark)
     df = S.once(S.load(spark, tables_dir, SALES_TABLE))
     out = out_dir or new_output_dir(spark, f"topic-{compression}")
-    sinks.write_topic(df, out, topic=topic, compression=compression)
+    sinks.write_topic(df, out, topic=topic, compression=compression, write_id=sinks.WHOLE_TABLE)
     back = sinks.read_topic_folder(spark, out)
     return back.select("topic", "partition", "offset", "key", "value", "timestamp")
 
@@ -78,7 +79,7 @@ def publish_orders_json_job(spark: SparkSession, tables_dir: str, topic: str = "
                            F.lit(topic).alias("topic"), "partition", "offset",
                            F.current_timestamp().alias("timestamp"))
     out = out_dir or new_output_dir(spark, "orders-topic")
-    sinks.write_topic(envelope, out)
+    sinks.write_topic(envelope, out, write_id=sinks.WHOLE_TABLE)
     back = sinks.read_topic_folder(spark, out)
     return back.select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
 
@@ -101,7 +102,7 @@ def write_documents_job(spark: SparkSession, tables_dir: str, collection: str =
     out = out_dir or new_output_dir(spark, "documents")
     checked.where(F.col("reason").isNotNull()).select("partition", "offset", "reason") \
            .write.mode("overwrite").parquet(f"{out}/_rejected")
-    sinks.write_documents(checked.where(F.col("reason").isNull()), F.col("document"), out, collection)
+    sinks.write_documents(checked.where(F.col("reason").isNull()), F.col("document"), out, collection, sinks.WHOLE_TABLE)
     return sinks.read_documents(spark, out, collection)
 
 
@@ -123,7 +124,7 @@ def land_raw_payloads_job(spark: SparkSession, tables_dir: str, topic: str = "co
                           partitions: int = 4, out_dir: str | None = None) -> DataFrame:
     landed = land_raw_payloads(_table(spark, tables_dir, PAYLOADS_TABLE), topic, partitions)
     out = out_dir or new_output_dir(spark, "raw-payloads")
-    sinks.write_topic(landed, out)
+    sinks.write_topic(landed, out, write_id=sinks.WHOLE_TABLE)
     return sinks.read_topic_folder(spark, out).select("topic", "key", "value", "timestamp")
 
 
@@ -133,7 +134,7 @@ def telemetry_collection_job(spark: SparkSession, tables_dir: str, topic: str =
     """Land payloads in a topic, then store the JSON-object payloads as documents."""
     out = out_dir or new_output_dir(spark, "telemetry")
     landed = land_raw_payloads(_table(spark, tables_dir, PAYLOADS_TABLE), topic, partitions)
-    sinks.write_topic(landed, f"{out}/topics")
+    sinks.write_topic(landed, f"{out}/topics", write_id=sinks.WHOLE_TABLE)
     records = sinks.read_topic_folder(spark, f"{out}/topics")
     checked = json_objects(records, "value")
     checked.where(F.col("reason").isNotNull()).groupBy("reason").count() \
@@ -176,6 +177,7 @@ def device_daily_readings_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 # ---------------------------------------------------------------- text files
 
+FILES = "path STRING, modificationTime TIMESTAMP, length LONG, content BINARY"
 LINE_BREAK = r"\r\n|\r|\n"
 
 
@@ -193,8 +195,20 @@ def file_lines(files: DataFrame) -> DataFrame:
         "path", (F.col("pos") + 1).cast("bigint").alias("lineNumber"), "line")
 
 
-def scan_text_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return file_lines(_table(spark, tables_dir, FILES_TABLE))
+def take_new_files(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
+    """Write the lines of files not taken by an earlier run into ``out``; returns the lines of all runs.
+
+    The stream's checkpoint knows the paths that were taken, also of files that are landed again.
+    """
+    files = read_table_stream(spark, tables_dir, FILES_TABLE, schema=FILES).dropDuplicates(["path"])
+    run_until_done(file_lines(files).writeStream.format("parquet").option("path", f"{out}/lines"), f"{out}/_checkpoint")
+    return spark.read.schema("path string, lineNumber long, line string").parquet(f"{out}/lines")
+
+
+def scan_text_lines_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One row per line of every file; a later run with the same ``out_dir`` reads new files only."""
+    prepare(spark)
+    return take_new_files(spark, tables_dir, out_dir or new_output_dir(spark, "text-lines"))
 
 
 FILE_SOURCE_NAME = "test-file-source"
@@ -208,11 +222,14 @@ def file_line_records(lines: DataFrame, data_source: str = FILE_SOURCE_NAME) ->
 
 def file_line_ingest_job(spark: SparkSession, tables_dir: str, topic: str = "connect-transformation",
                          out_dir: str | None = None) -> DataFrame:
-    """File lines to JSON records in a topic folder (one folder per source file)."""
-    recs = file_line_records(file_lines(_table(spark, tables_dir, FILES_TABLE)))
+    """File lines to JSON records in a topic folder; a later run with the same ``out_dir`` adds new files only."""
+    prepare(spark)
     out = out_dir or new_output_dir(spark, "file-ingest")
-    recs.withColumn("topic", F.lit(topic)).write.mode("overwrite").partitionBy("topic").parquet(out)
-    return spark.read.parquet(out).select("path", "lineNumber", "value")
+    files = read_table_stream(spark, tables_dir, FILES_TABLE, schema=FILES).dropDuplicates(["path"])
+    records = file_line_records(file_lines(files)).withColumn("topic", F.lit(topic))
+    writer = records.writeStream.format("parquet").option("path", f"{out}/topics").partitionBy("topic")
+    run_until_done(writer, f"{out}/_checkpoint")
+    return spark.read.parquet(f"{out}/topics").select("path", "lineNumber", "value")
 
 
 # Reference SQL (DuckDB): where the copied sales records land, per partition.

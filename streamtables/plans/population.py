@@ -3,8 +3,12 @@ big-endian population values (a null value deletes the country)."""
 
 from __future__ import annotations
 
+import contextlib
+import json
 import logging
 
+from pyarrow import fs as pafs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -106,51 +110,53 @@ def convert_primitive_columns_job(spark: SparkSession, tables_dir: str) -> DataF
                      B.int32_be(pop).alias("reencoded"))
 
 
-def foreach_sink(df: DataFrame, handle, on_error) -> None:
-    """Hand each record to ``handle(row)`` on the executors; the first error goes
-    to ``on_error(exc, row)`` and ends the read of that partition, failing the job."""
+def foreach_sink(df: DataFrame, open_target, on_error) -> None:
+    """Hand each record to a side effect on the executors.
+
+    ``open_target(partition)`` gives a context manager for one partition of ``df``, whose value is called with
+    each row.  A task that runs again opens the same target, which should then replace what it held.  The first
+    error goes to ``on_error(error, row)``, ends the read of that partition and fails the job.
+    """
     def run(rows):
-        for row in rows:
-            try:
-                handle(row)
-            except Exception as exc:
-                on_error(exc, row)
-                raise
+        with open_target(TaskContext.get().partitionId()) as handle:
+            for row in rows:
+                try:
+                    handle(row)
+                except Exception as error:
+                    on_error(error, row)
+                    raise
+
     df.foreachPartition(run)
 
 
-def foreach_sink_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Each typed population record is handed to a side effect that appends it to
-    a JSON-lines object per task in the shared folder; returns what was stored.
+def json_lines_target(folder: str):
+    """A target for :func:`foreach_sink`: one file of JSON lines per partition, replaced as a whole.
 
-    The side effect opens its target through Arrow's file systems, so it works
-    on any shared store the cluster mounts (local, HDFS, object stores).
+    Files are opened through Arrow's file systems, so the folder may be on any shared store.
     """
+    @contextlib.contextmanager
+    def open_target(partition: int):
+        filesystem, base = pafs.FileSystem.from_uri(folder if "://" in folder else f"file://{folder}")
+        filesystem.create_dir(base, recursive=True)
+        with filesystem.open_output_stream(f"{base}/part-{partition:05d}.json") as stream:
+            yield lambda row: stream.write((json.dumps(row.asDict()) + "\n").encode())
+
+    return open_target
+
+
+def log_error(error: Exception, row) -> None:
+    """Name the record that failed by its position, without its content."""
+    log.error("partition %s offset %s: %s", row["partition"], row["offset"], type(error).__name__)
+
+
+def foreach_sink_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Hand each typed population record to a side effect that stores it as a JSON line; returns what was stored."""
     out = out_dir or new_output_dir(spark, "foreach-sink")
     rows = S.once(_records(spark, tables_dir).select("partition", "offset", "key", "value")) \
         .where(valid_value(F.col("value"))) \
         .select("partition", "offset", T.utf8(F.col("key")).alias("country"),
                 B.be_int32(F.col("value")).alias("population"))
-
-    def store_partition(part):
-        import json
-        import uuid
-
-        from pyarrow import fs as pafs
-
-        filesystem, base = pafs.FileSystem.from_uri(out if "://" in out else f"file://{out}")
-        stream = None
-        try:
-            for row in part:
-                if stream is None:
-                    filesystem.create_dir(base, recursive=True)
-                    stream = filesystem.open_output_stream(f"{base}/part-{uuid.uuid4().hex}.json")
-                stream.write((json.dumps(row.asDict()) + "\n").encode("utf-8"))
-        finally:
-            if stream is not None:
-                stream.close()
-
-    rows.foreachPartition(store_partition)
+    foreach_sink(rows, json_lines_target(out), log_error)
     return spark.read.schema("partition INT, offset BIGINT, country STRING, population INT").json(out)
 
 

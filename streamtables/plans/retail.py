@@ -20,6 +20,7 @@ from streamtables.functions import text as T
 from streamtables.functions.numbers import saturating_int
 from streamtables.functions.times import with_json_time
 from streamtables.operators import records as R
+from streamtables.operators.hot_keys import is_hot
 from streamtables.operators.running import running_sum
 from streamtables.schemas import TRANSACTION_JSON
 from streamtables.session import new_output_dir, prepare
@@ -295,14 +296,16 @@ def route_by_key_hash_job(spark: SparkSession, tables_dir: str, partitions: int
 
 
 def repartition_by_key(records: DataFrame, partitions: int) -> DataFrame:
-    """Co-locate equal keys in ``partitions`` partitions; rows are unchanged.
+    """Give equal keys the same ``newPartition`` out of ``partitions``; rows are unchanged.
 
-    ``newPartition`` is a hash of the key; null-key records are spread by their
-    position, so they do not pile onto one partition.
+    ``newPartition`` is a hash of the key; null-key records are spread by their position.  The shuffle
+    brings the records of a key into one task, unless the key holds much of all records: these are spread evenly.
     """
-    target = F.when(F.col("key").isNotNull(), F.pmod(F.hash("key"), F.lit(partitions))) \
-              .otherwise(F.pmod(F.hash("partition", "offset"), F.lit(partitions)))
-    return records.withColumn("newPartition", target.cast("int")).repartition(partitions, "newPartition")
+    position = F.xxhash64("partition", "offset")
+    target = F.coalesce(F.when(F.col("key").isNotNull(), F.hash("key")), position)
+    alone = F.col("key").isNull() | is_hot(records, F.col("key"), partitions)
+    return (records.withColumn("newPartition", F.pmod(target, F.lit(partitions)).cast("int"))
+                   .repartition(F.when(alone, position).otherwise(F.xxhash64("key"))))
 
 
 def repartition_by_key_job(spark: SparkSession, tables_dir: str, partitions: int = 6) -> DataFrame:

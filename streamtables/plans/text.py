@@ -122,7 +122,7 @@ def capitalize_job(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     df = _records(spark, tables_dir)
     upper = df.withColumn("value", F.encode(F.upper(T.utf8(F.col("value"))), "UTF-8"))
     out = out_dir or new_output_dir(spark, "capitalize")
-    sinks.write_topic(once(upper), out, topic=target_topic)
+    sinks.write_topic(once(upper), out, topic=target_topic, write_id=sinks.WHOLE_TABLE)
     back = sinks.read_topic_folder(spark, out)
     return back.select("partition", "offset", T.utf8(F.col("key")).alias("key"),
                        F.col("value").cast("string").alias("value"))
@@ -133,7 +133,7 @@ def topic_copy_job(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     """Copy a topic byte for byte into another topic folder; returns the copy read back."""
     df = _records(spark, tables_dir)
     out = out_dir or new_output_dir(spark, "topic-copy")
-    sinks.write_topic(once(df), out, topic=target_topic)
+    sinks.write_topic(once(df), out, topic=target_topic, write_id=sinks.WHOLE_TABLE)
     return sinks.read_topic_folder(spark, out).select("partition", "offset", "key", "value", "timestamp")
 
 

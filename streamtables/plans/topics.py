@@ -7,31 +7,41 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtables.session import prepare
+from streamtables.schemas import ENVELOPE
+from streamtables.session import new_output_dir, prepare
 from streamtables.sources import topics as S
 
-TOPIC_TABLES = ["purchase_log", "sales_log", "message_log", "text_log", "profile_log", "population_log"]
+#: The topics that each landed table holds.
+TABLE_TOPICS = {
+    "purchase_log": ["transactions"], "sales_log": ["sales"], "message_log": ["flink_input"],
+    "text_log": ["streams-plaintext-input"], "profile_log": ["user-info", "user-address"], "population_log": ["country-population"],
+}
+TOPIC_TABLES = list(TABLE_TOPICS)
 ENVELOPE_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp"]
 SAVED_BEFORE = "2026-03-20 00:00:00"
 
 
-def all_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The union of the landed topic tables, in the envelope layout."""
+def all_topics(spark: SparkSession, tables_dir: str, tables: list[str] = TOPIC_TABLES) -> DataFrame:
+    """The union of landed topic tables, in the envelope layout."""
     prepare(spark)
-    frames = [S.load(spark, tables_dir, t).select(*ENVELOPE_COLUMNS) for t in TOPIC_TABLES]
-    return reduce(DataFrame.unionByName, frames)
+    frames = [S.load(spark, tables_dir, t).select(*ENVELOPE_COLUMNS) for t in tables]
+    return reduce(DataFrame.unionByName, frames, spark.createDataFrame([], ENVELOPE).select(*ENVELOPE_COLUMNS))
 
 
 def scan_topics_job(spark: SparkSession, tables_dir: str,
                     topics: tuple[str, ...] = ("transactions", "sales", "user-address")) -> DataFrame:
-    """Records of the named topics with their metadata; the topic filter reaches every scan."""
-    df = S.scan_topics(all_topics(spark, tables_dir), topics)
+    """Records of the named topics with their metadata; only tables that hold one of them are opened."""
+    tables = [table for table, held in TABLE_TOPICS.items() if set(held) & set(topics)]
+    df = S.scan_topics(all_topics(spark, tables_dir, tables), topics)
     return S.once(df, S.RECORD_ID)
 
 
-def next_offsets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per topic partition: the next offset to read and the distinct offsets seen."""
-    return S.next_offsets(all_topics(spark, tables_dir).select("topic", "partition", "offset"))
+def next_offsets_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per topic partition: the next offset to read and the distinct offsets seen, saved as the reader's position."""
+    found = S.next_offsets(all_topics(spark, tables_dir).select("topic", "partition", "offset"))
+    out = out_dir or new_output_dir(spark, "next-offsets")
+    found.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 def consumer_lag_job(spark: SparkSession, tables_dir: str, saved_before: str = SAVED_BEFORE) -> DataFrame:

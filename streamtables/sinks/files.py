@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from streamtables.schemas import ENVELOPE
 
+#: Id for jobs that write a whole table: run again into the same folder, they replace what they wrote.
+WHOLE_TABLE = "whole-table"
 TOPIC_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp"]
 
 
@@ -45,15 +47,18 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 
-def write_documents(df: DataFrame, document: Column, path: str, collection: str) -> str:
-    """Store JSON documents as JSON lines in one folder per collection."""
+def write_documents(df: DataFrame, document: Column, path: str, collection: str, write_id: str | None = None) -> str:
+    """Add JSON documents as JSON lines to the folder of a collection.
+
+    With a ``write_id`` a repeated write replaces its own documents.
+    """
     target = f"{path.rstrip('/')}/{collection}"
-    df.select(document.alias("value")).write.mode("append").text(target)
+    df.select(document.alias("value")).write.mode("overwrite").text(f"{target}/write={write_id or uuid.uuid4().hex}")
     return target
 
 
 def read_documents(spark: SparkSession, path: str, collection: str) -> DataFrame:
-    return spark.read.text(f"{path.rstrip('/')}/{collection}").withColumnRenamed("value", "document")
+    return spark.read.text(f"{path.rstrip('/')}/{collection}").select(F.col("value").alias("document"))
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,

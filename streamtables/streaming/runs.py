@@ -15,9 +15,9 @@ from streamtables.schemas import ENVELOPE
 
 
 def read_topic_stream(spark: SparkSession, folder: str, max_files: int | None = None,
-                      glob: str | None = None) -> DataFrame:
-    """Stream the envelope records of a topic folder; new files are picked up as they land."""
-    r = spark.readStream.schema(ENVELOPE)
+                      glob: str | None = None, schema: str = ENVELOPE) -> DataFrame:
+    """Stream the records of a topic folder; new files are picked up as they land."""
+    r = spark.readStream.schema(schema)
     if glob:
         r = r.option("pathGlobFilter", glob)
     if max_files:
@@ -26,13 +26,13 @@ def read_topic_stream(spark: SparkSession, folder: str, max_files: int | None =
 
 
 def read_table_stream(spark: SparkSession, tables_dir: str, name: str,
-                      max_files: int | None = None) -> DataFrame:
+                      max_files: int | None = None, schema: str = ENVELOPE) -> DataFrame:
     """Stream one landed table, a folder of files or a single file, of a folder of tables."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{tables_dir.rstrip('/')}/{name}.parquet")
     files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if files.getFileStatus(path).isDirectory():
-        return read_topic_stream(spark, path.toString(), max_files)
-    return read_topic_stream(spark, tables_dir.rstrip("/"), max_files, glob=f"{name}.parquet")
+        return read_topic_stream(spark, path.toString(), max_files, schema=schema)
+    return read_topic_stream(spark, tables_dir.rstrip("/"), max_files, glob=f"{name}.parquet", schema=schema)
 
 
 def run_until_done(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
