@@ -18,6 +18,7 @@ from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -29,16 +30,24 @@ from streamtables.llm.common import in_slices, read_bytes, stored, tokenizer_fil
 WORD_START = re.compile(r"(?<=\S) (?=\S)")
 SPACE = "▁"
 #: A worker keeps at most this many aligned words, and about this many bytes of their alignments.
-KEPT_WORDS, KEPT_BYTES = 300_000, 64 << 20
+KEPT_WORDS, KEPT_BYTES = 250_000, 64 << 20
+WORDS_AT_ONCE = 1000
 
 
-def token_ends(tokens: list[bytes], ends: list[int], whole: list[bool]) -> list[int]:
-    """Byte offset of the end of each token: that of its span where the span is its own, else by its bytes."""
-    out, at = [], 0
-    for token, end, own in zip(tokens, ends, whole, strict=True):
-        at = end if own else at + len(token)
-        out.append(at)
-    return out
+def token_ends(sizes: np.ndarray, ends: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """Byte offset of the end of each token: that of its span where the span is its own, else by the bytes since then."""
+    total = np.cumsum(sizes)
+    last = np.maximum.accumulate(np.where(own, np.arange(len(ends)), -1))
+    return np.where(last >= 0, ends[last] + total - total[last], total)
+
+
+def joined(values: pa.Array) -> bytes:
+    """The strings of a newly made array as one: they lie behind each other in its buffer."""
+    return values.buffers()[2].to_pybytes()[: int(pc.sum(pc.binary_length(values)).as_py())]
+
+
+def span_table(spans: list[tuple[int, int]]) -> np.ndarray:
+    return np.fromiter(chain.from_iterable(spans), np.int64, 2 * len(spans)).reshape(-1, 2)
 
 
 class WordAligner:
@@ -53,13 +62,17 @@ class WordAligner:
         self.left.encode_special_tokens = True
         self.left.no_truncation()
         self.left.no_padding()
-        chars = byte_characters()
-        self.left_bytes = {i: bytes(chars[c] for c in t) for t, i in self.left.get_vocab(with_added_tokens=False).items()
-                           if all(c in chars for c in t)}
         self.right = SentencePieceProcessor(model_proto=model)
+        chars = byte_characters()
+        vocabulary = self.left.get_vocab()
+        names = sorted(vocabulary, key=vocabulary.__getitem__)
         pieces = [self.right.id_to_piece(i) for i in range(self.right.get_piece_size())]
-        self.right_bytes = [bytes([int(p[3:5], 16)]) if self.right.is_byte(i) else p.replace(SPACE, " ").encode()
-                            for i, p in enumerate(pieces)]
+        self.left_bytes = pa.array([bytes(chars.get(c, 0) for c in t) for t in names])
+        self.right_bytes = pa.array([bytes([int(p[3:5], 16)]) if self.right.is_byte(i) else p.replace(SPACE, " ").encode()
+                                     for i, p in enumerate(pieces)])
+        # an id as it is written inside a group and at its end
+        self.written = pa.array([f"{i}{mark}" for n, mark in ((len(names), ","), (len(names), "|"), (len(pieces), ","), (len(pieces), ";"))
+                                 for i in range(n)])
         # a piece with a space behind another character would join words
         self.by_words = not any(SPACE in p.lstrip(SPACE) for p in pieces)
         self.forget()
@@ -90,43 +103,63 @@ class WordAligner:
         return (WORD_START.split(text) if self.by_words else [text]) if text else []
 
     def learn(self, words: list[str]) -> None:
-        """Align new words."""
-        left = self.left.encode_batch([" " + w for w in words], add_special_tokens=False)
-        for word, a in zip(words, left, strict=True):
-            source = (" " + word).encode()
-            ids, spans = a.ids, a.offsets
-            if len(source) == len(word) + 1:
-                ends = [end for _, end in spans]
-            else:
-                place = np.cumsum([0, *(len(c.encode()) for c in " " + word)]).tolist()
-                ends = [place[end] for _, end in spans]
-            # the span of a token is its own if the next token starts behind it
-            own = [b[0] >= a[1] for a, b in zip(spans, spans[1:])] + [True]
-            tokens = [self.left_bytes[i] for i in ids]
-            ends = token_ends(tokens, ends, own)
-            pieces = self.right.encode(word, return_type="proto").pieces
-            other = [p.id for p in pieces]
-            other_tokens = [self.right_bytes[i] for i in other]
-            other_ends = token_ends(other_tokens, [p.end + 1 for p in pieces], [p.end > p.begin for p in pieces])
-            self.add(word, ids, ends, other, other_ends, b"".join(tokens) == source == b"".join(other_tokens))
-
-    def add(self, word: str, ids: list[int], ends: list[int], other: list[int], other_ends: list[int], equal: bool) -> None:
-        groups, i, j = [], 0, 0
-        if equal:
-            at = {end: k for k, end in enumerate(other_ends, 1)}
-            for k, end in enumerate(ends, 1):
-                m = at.get(end)
-                if m:
-                    groups.append(",".join(map(str, ids[i:k])) + "|" + ",".join(map(str, other[j:m])))
-                    self.links.append(ids[k - 1] << 32 | other[m - 1])
-                    i, j = k, m
-        self.index[word] = len(self.groups)
-        self.groups.append(";".join(groups))
-        self.n_left.append(len(ids))
-        self.n_right.append(len(other))
-        self.equal.append(equal)
-        self.link_ends.append(len(self.links))
-        self.held += len(self.groups[-1])
+        """Align new words, many at a time: joined by single spaces, they are tokenized as each is alone."""
+        plain = [w for w in words if self.by_words and not (w[0].isspace() or w[-1].isspace())]
+        for k in range(0, len(plain), WORDS_AT_ONCE):
+            self.align(plain[k : k + WORDS_AT_ONCE])
+        for word in set(words).difference(plain):
+            self.align([word])
+
+    def align(self, words: list[str]) -> None:
+        text = " ".join(words)
+        source = np.frombuffer((" " + text).encode(), np.uint8)
+        # byte offset of each character, and of the end
+        place = np.append(np.flatnonzero((source & 0xC0) != 0x80), len(source))
+        coded = self.left.encode(" " + text, add_special_tokens=False)
+        left, spans = np.array(coded.ids), span_table(coded.offsets)
+        own = np.append(spans[1:, 0] >= spans[:-1, 1], True)
+        left_bytes = self.left_bytes.take(pa.array(left))
+        left_ends = token_ends(pc.binary_length(left_bytes).to_numpy(), place[spans[:, 1]], own)
+        coded = self.right.encode(text, return_type="offset_mapping")
+        right, spans = np.array(coded["ids"]), span_table(coded["offsets"])
+        right_bytes = self.right_bytes.take(pa.array(right))
+        right_ends = token_ends(pc.binary_length(right_bytes).to_numpy(), place[spans[:, 1] + 1], spans[:, 1] > spans[:, 0])
+        if not source.tobytes() == joined(left_bytes) == joined(right_bytes):
+            if len(words) > 1:
+                for half in (words[: len(words) // 2], words[len(words) // 2 :]):
+                    self.align(half)
+                return
+            return self.add(words, [""], [len(left)], [len(right)], np.zeros(0, np.int64), [0], equal=0)
+
+        cuts = np.intersect1d(left_ends, right_ends, assume_unique=True)
+        left_last, right_last = np.searchsorted(left_ends, cuts), np.searchsorted(right_ends, cuts)
+        left_group, right_group = np.searchsorted(cuts, left_ends), np.searchsorted(cuts, right_ends)
+        # written one after the other: the left tokens of a group, then its right tokens
+        before = np.append(0, right_last + 1)[left_group]
+        ids = np.zeros(len(left) + len(right), np.int64)
+        ids[np.arange(len(left)) + before] = left + len(self.left_bytes) * (left_ends == cuts[left_group])
+        until = np.arange(len(right)) + left_last[right_group] + 1
+        ids[until] = right + 2 * len(self.left_bytes) + len(self.right_bytes) * (right_ends == cuts[right_group])
+        written = self.written.take(pa.array(ids))
+        ends = np.cumsum(pc.binary_length(written).to_numpy())
+        line = joined(written).decode()
+
+        word_ends = np.cumsum([len(w.encode()) + 1 for w in words])
+        last = np.searchsorted(cuts, word_ends)
+        stops = ends[until[right_last[last]]].tolist()
+        groups = [line[a : b - 1] for a, b in zip([0, *stops], stops)]
+        self.add(words, groups, np.diff(left_last[last] + 1, prepend=0), np.diff(right_last[last] + 1, prepend=0),
+                 left[left_last] << 32 | right[right_last], last + 1, equal=1)
+
+    def add(self, words, groups, n_left, n_right, links, link_ends, equal: int) -> None:
+        self.index.update(zip(words, range(len(self.groups), len(self.groups) + len(words)), strict=True))
+        self.groups += groups
+        self.n_left.extend(n_left)
+        self.n_right.extend(n_right)
+        self.equal.extend([equal] * len(words))
+        self.link_ends.extend(np.add(link_ends, len(self.links)).tolist())
+        self.links.extend(links.tolist())
+        self.held += sum(map(len, groups))
 
     def read(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Numbers of the words of all texts, and where each text ends among them.
@@ -159,57 +192,50 @@ def _numbers(values: array) -> np.ndarray:
     return np.array(values, dtype=np.int64)
 
 
-def link_counts(docs: DataFrame, tokenizer: str, model: str, text: str = "text") -> DataFrame:
-    """How often each pair of tokens is linked in all texts: ``left_id``, ``right_id``, ``links``.
-
-    Of two linked tokens one ends with the other, so there are at most as many pairs as the tokens of
-    both vocabularies have bytes, some hundred thousand, however many texts there are.
-    """
+def aligned_words(docs: DataFrame, tokenizer: str, model: str, key: str, text: str) -> DataFrame:
+    """``key``, ``n_left``, ``n_right``, ``groups`` and ``links`` of every text; a link holds its two ids as one number."""
     source = workers_ready(docs).sparkContext.broadcast((read_bytes(tokenizer), read_bytes(model)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(source)
-        seen = np.zeros(0, np.int64)
-
-        def counted() -> pa.RecordBatch:
-            times = np.repeat(seen, np.diff(_numbers(aligner.link_ends))[: len(seen)])
-            pairs, at = np.unique(_numbers(aligner.links)[: len(times)], return_inverse=True)
-            sums = np.zeros(len(pairs), np.int64)
-            np.add.at(sums, at, times)
-            pairs, sums = pairs[sums > 0], sums[sums > 0]
-            return pa.RecordBatch.from_arrays([pa.array(pairs >> 32), pa.array(pairs & 0xFFFFFFFF), pa.array(sums)],
-                                              names=["left_id", "right_id", "links"])
-
         for piece in in_slices(batches, "text"):
-            words, _ = aligner.read(piece.column("text").to_pylist())
-            found = np.bincount(words, minlength=len(aligner.groups))
-            found[: len(seen)] += seen
-            seen = found
             if aligner.full():
-                yield counted()
-                seen = np.zeros(0, np.int64)
                 aligner.shrink()
-        yield counted()
+            words, ends = aligner.read(piece.column("text").to_pylist())
+            counts = [pa.array(_per_text(_numbers(n)[words], ends)) for n in (aligner.n_left, aligner.n_right)]
+            first = _numbers(aligner.link_ends)
+            size = np.diff(first)[words]
+            until = np.cumsum(size)
+            at = np.repeat(first[words] - until + size, size) + np.arange(until[-1] if len(until) else 0)
+            links = pa.ListArray.from_arrays(pa.array(np.append(0, until)[ends].astype(np.int32)), pa.array(_numbers(aligner.links)[at]))
+            numbers, ends = words.tolist(), ends.tolist()
+            groups = [";".join(map(aligner.groups.__getitem__, numbers[a:b])) for a, b in zip(ends, ends[1:])]
+            yield pa.RecordBatch.from_arrays([piece.column("key"), *counts, pa.array(groups, pa.string()), links],
+                                             names=["key", "n_left", "n_right", "groups", "links"])
 
-    parts = docs.select(F.col(text).alias("text")).mapInArrow(run, "left_id long, right_id long, links long")
-    return parts.groupBy("left_id", "right_id").agg(F.sum("links").alias("links"))
+    kind = docs.schema[key].dataType.simpleString()
+    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    return rows.mapInArrow(run, f"key {kind}, n_left long, n_right long, groups string, links array<long>")
 
 
-class WordScores:
-    """Per word, the sum of the counts of its links, and how many of them are the best of their right token."""
+def _per_text(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Sums of the values of each text."""
+    return np.diff(np.append(0, np.cumsum(values))[ends])
 
-    def __init__(self, aligner: WordAligner, pairs: np.ndarray, counts: np.ndarray, best: np.ndarray):
-        self.aligner, self.pairs, self.values = aligner, pairs, (counts, best)
-        self.sums = [np.zeros(0, np.int64), np.zeros(0, np.int64)]
 
-    def of_all(self) -> list[np.ndarray]:
-        """The scores of all words that the aligner knows; only those of new words are worked out."""
-        ends = _numbers(self.aligner.link_ends[len(self.sums[0]) :])
-        at = np.searchsorted(self.pairs, _numbers(self.aligner.links[ends[0] :]))
-        for k, values in enumerate(self.values):
-            total = np.concatenate([[0], np.cumsum(values[at])])
-            self.sums[k] = np.concatenate([self.sums[k], np.diff(total[ends - ends[0]])])
-        return self.sums
+def link_counts(aligned: DataFrame) -> DataFrame:
+    """How often each pair of tokens is linked in all texts: ``link`` and ``times``.
+
+    Of two linked tokens one ends with the other, so there are at most as many pairs as the tokens of
+    both vocabularies have bytes, some hundred thousand, however many texts there are.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _LOADED.clear()  # a worker that aligned texts before needs its words no more
+        for batch in batches:
+            pairs, times = np.unique(pc.list_flatten(batch.column("links")).to_numpy(zero_copy_only=False), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(times)], names=["link", "times"])
+
+    return aligned.select("links").mapInArrow(run, "link long, times long").groupBy("link").agg(F.sum("times").alias("times"))
 
 
 def align_tokens(docs: DataFrame, tokenizer: str, model: str, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -221,37 +247,24 @@ def align_tokens(docs: DataFrame, tokenizer: str, model: str, key: str = "doc_id
     Null and empty texts, and texts that a tokenizer does not give back byte for byte, have no tokens: zeros and
     an empty string.  Repeated rows are counted each; other columns are left out.
     """
-    spark = workers_ready(docs)
-    table = stored(link_counts(docs, tokenizer, model, text), "token-links").toArrow()
-    left, right, links = (table.column(c).to_numpy() for c in ("left_id", "right_id", "links"))
-    order = np.argsort(left << 32 | right)
+    aligned = stored(aligned_words(docs, tokenizer, model, key, text), "aligned-tokens")
+    table = link_counts(aligned).toArrow().sort_by("link")
+    pairs, times = table.column("link").to_numpy(), table.column("times").to_numpy()
+    right = pairs & 0xFFFFFFFF
     top = np.zeros(int(right.max(initial=0)) + 1, np.int64)
-    np.maximum.at(top, right, links)
-    known = ((left << 32 | right)[order], links[order], (links == top[right]).astype(np.int64)[order])
-    source = spark.sparkContext.broadcast((read_bytes(tokenizer), read_bytes(model)))
-    counts = spark.sparkContext.broadcast(known)
-    names = ["n_left", "n_right", "n_groups", "n_links", "n_best", "count_sum"]
-    kind = docs.schema[key].dataType.simpleString()
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = _aligner(source)
-        scores = WordScores(aligner, *counts.value)
-        for piece in in_slices(batches, "text"):
-            if aligner.full():
-                aligner.shrink()
-                scores = WordScores(aligner, *counts.value)
-            words, ends = aligner.read(piece.column("text").to_pylist())
-            count_sum, n_best = scores.of_all()
-            n_links = np.diff(_numbers(aligner.link_ends))
-            sums = []
-            for values in (_numbers(aligner.n_left), _numbers(aligner.n_right), n_links, n_links, n_best, count_sum):
-                sums.append(pa.array(np.diff(np.concatenate([[0], np.cumsum(values[words])])[ends])))
-            numbers, ends = words.tolist(), ends.tolist()
-            groups = [";".join(map(aligner.groups.__getitem__, numbers[a:b])) for a, b in zip(ends, ends[1:])]
-            yield pa.RecordBatch.from_arrays([piece.column("key"), *sums, pa.array(groups, pa.string())], names=["key", *names, "groups"])
-
-    schema = f"key {kind}, {', '.join(f'{n} long' for n in names)}, groups string"
-    return docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(run, schema).withColumnRenamed("key", key)
+    np.maximum.at(top, right, times)
+    counts = docs.sparkSession.sparkContext.broadcast((pairs, times, (times == top[right]).astype(np.int64)))
+
+    @F.arrow_udf("n_best long, count_sum long")
+    def score(links: pa.Array) -> pa.Array:
+        known, times, best = counts.value
+        ends = np.append(0, np.cumsum(pc.list_value_length(links).to_numpy()))
+        at = np.searchsorted(known, pc.list_flatten(links).to_numpy(zero_copy_only=False))
+        return pa.StructArray.from_arrays([pa.array(_per_text(v[at], ends)) for v in (best, times)], names=["n_best", "count_sum"])
+
+    n_links = F.size("links").cast("long")
+    scored = aligned.withColumn("score", score("links"))
+    return scored.select(F.col("key").alias(key), "n_left", "n_right", n_links.alias("n_groups"), n_links.alias("n_links"), "score.*", "groups")
 
 
 def align_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
