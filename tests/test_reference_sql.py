@@ -6,9 +6,9 @@ import decimal
 import duckdb
 import pytest
 
-from streamtables.plans import connect, population, retail, sales, topics
+from streamtables.plans import connect, population, reports, retail, sales, topics
 
-TABLES = ["purchase_log", "sales_log", "message_log", "text_log", "profile_log", "population_log"]
+TABLES = ["purchase_log", "sales_log", "message_log", "text_log", "profile_log", "population_log", "shop_orders"]
 
 CASES = [
     (topics.next_offsets_job, topics.NEXT_OFFSETS_SQL),
@@ -24,6 +24,7 @@ CASES = [
     (sales.seller_totals_job, sales.SELLER_TOTALS_SQL),
     (sales.department_top_sale_job, sales.DEPARTMENT_TOP_SALE_SQL),
     (sales.sales_champion_job, sales.SALES_CHAMPION_SQL),
+    (reports.product_revenue_share_job, reports.PRODUCT_REVENUE_SHARE_SQL),
 ]
 
 
