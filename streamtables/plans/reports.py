@@ -64,8 +64,11 @@ def items_bought_together(bought: DataFrame) -> DataFrame:
     return pairs.select("itemA", "itemB", "baskets", lift.alias("lift"))
 
 
-def items_bought_together_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return items_bought_together(purchases(_transactions(spark, tables_dir)))
+def items_bought_together_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Pairs of items bought together; the purchases are decoded and written once, as several steps read them."""
+    out = out_dir or new_output_dir(spark, "purchases")
+    purchases(_transactions(spark, tables_dir)).write.mode("overwrite").parquet(out)
+    return items_bought_together(spark.read.parquet(out))
 
 
 def forecast_week(daily: DataFrame, first: dt.date, start: dt.date) -> DataFrame:
