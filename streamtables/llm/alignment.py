@@ -13,13 +13,13 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -30,8 +30,10 @@ from streamtables.llm.common import in_slices, read_bytes, stored, tokenizer_fil
 WORD_START = re.compile(r"(?<=\S) (?=\S)")
 SPACE = "▁"
 #: A worker keeps at most this many aligned words, and about this many bytes of their alignments.
-KEPT_WORDS, KEPT_BYTES = 250_000, 64 << 20
+KEPT_WORDS, KEPT_BYTES = 200_000, 64 << 20
 WORDS_AT_ONCE = 1000
+#: Bytes of text aligned at a time; what is written about a text takes several times its size.
+SLICE_BYTES = 1 << 20
 
 
 def token_ends(sizes: np.ndarray, ends: np.ndarray, own: np.ndarray) -> np.ndarray:
@@ -198,7 +200,7 @@ def aligned_words(docs: DataFrame, tokenizer: str, model: str, key: str, text: s
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(source)
-        for piece in in_slices(batches, "text"):
+        for piece in in_slices(batches, "text", SLICE_BYTES):
             if aligner.full():
                 aligner.shrink()
             words, ends = aligner.read(piece.column("text").to_pylist())
@@ -231,6 +233,7 @@ def link_counts(aligned: DataFrame) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _LOADED.clear()  # a worker that aligned texts before needs its words no more
+        pa.default_memory_pool().release_unused()
         for batch in batches:
             pairs, times = np.unique(pc.list_flatten(batch.column("links")).to_numpy(zero_copy_only=False), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(times)], names=["link", "times"])
@@ -238,7 +241,8 @@ def link_counts(aligned: DataFrame) -> DataFrame:
     return aligned.select("links").mapInArrow(run, "link long, times long").groupBy("link").agg(F.sum("times").alias("times"))
 
 
-def align_tokens(docs: DataFrame, tokenizer: str, model: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+def align_tokens(docs: DataFrame, tokenizer: str, model: str, key: str = "doc_id", text: str = "text",
+                 keep: Callable[[Column], Column] = lambda groups: groups) -> DataFrame:
     """Align the tokens of every text, one row per row of ``docs``.
 
     ``groups`` lists the groups as ``1,2|3;4|5,6``: ids of the left tokenizer, then of the right one.
@@ -246,8 +250,12 @@ def align_tokens(docs: DataFrame, tokenizer: str, model: str, key: str = "doc_id
     link is linked in all texts, and ``n_best`` counts the links whose right token has no partner more frequent.
     Null and empty texts, and texts that a tokenizer does not give back byte for byte, have no tokens: zeros and
     an empty string.  Repeated rows are counted each; other columns are left out.
+
+    The groups take several times the room of the text.  ``keep`` is applied to them before anything is written, for
+    callers that need less, such as a digest.
     """
-    aligned = stored(aligned_words(docs, tokenizer, model, key, text), "aligned-tokens")
+    words = aligned_words(docs, tokenizer, model, key, text)
+    aligned = stored(words.withColumn("groups", keep(F.col("groups"))), "aligned-tokens")
     table = link_counts(aligned).toArrow().sort_by("link")
     pairs, times = table.column("link").to_numpy(), table.column("times").to_numpy()
     right = pairs & 0xFFFFFFFF
@@ -270,7 +278,6 @@ def align_tokens(docs: DataFrame, tokenizer: str, model: str, key: str = "doc_id
 def align_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compare how a byte-level and a piece vocabulary cut every document, to carry token-level data from one to the other."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
-    aligned = align_tokens(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
-    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
-    return aligned.select("doc_id", F.col("n_left").alias("n_a"), F.col("n_right").alias("n_b"), "n_groups", "n_links",
-                          "n_best", "count_sum", digest.alias("groups_sha256"))
+    digest = lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+    aligned = align_tokens(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"), keep=digest)
+    return aligned.withColumnsRenamed({"n_left": "n_a", "n_right": "n_b", "groups": "groups_sha256"})

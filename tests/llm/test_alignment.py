@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from streamtables.llm import alignment, bpe
@@ -60,6 +61,12 @@ def test_alignment_agrees_with_whole_texts(spark):
         assert got[i] == want, texts[i]
 
 
+def test_only_what_is_asked_of_the_groups_is_kept(spark):
+    table = spark.createDataFrame([(1, "the cat"), (2, None)], "doc_id long, text string")
+    got = alignment.align_tokens(table, TOKENIZER, MODEL, keep=lambda groups: F.length(groups)).collect()
+    assert {r.doc_id: r.groups for r in got} == {i + 1: len(row[6]) for i, row in enumerate(plain(["the cat", None]))}
+
+
 def test_forgotten_words_are_learned_again(monkeypatch):
     monkeypatch.setattr(alignment, "KEPT_WORDS", 4)
     files = [open(f, "rb").read() for f in (TOKENIZER, MODEL)]
