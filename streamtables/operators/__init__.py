@@ -1 +1 @@
-"""DataFrame operators over keyed records; each serves batch and streaming input."""
+"""DataFrame operators over keyed records; those that look at one record at a time also serve streams."""
