@@ -122,14 +122,12 @@ def run_retail_outputs(spark: SparkSession, tables_dir: str, out_dir: str) -> st
     """
     prepare(spark)
     df = S.once(masked_transactions(S.load(spark, tables_dir, PURCHASE_TABLE)))
-    accepted = df.where(F.col("reason").isNull())
-    fanned = accepted.withColumn("output", F.explode(fan_out_outputs()))
+    good = F.col("reason").isNull()
     # rewards start with totalPoints 0; the loyalty job replaces it with running totals
-    fanned = fanned.withColumn("totalPoints", F.lit(0))
-    quarantined = (df.where(F.col("reason").isNotNull())
-                     .select("partition", "offset", "timestamp", "reason")
-                     .withColumn("output", F.lit("quarantine")))
-    everything = fanned.unionByName(quarantined, allowMissingColumns=True)
+    df = df.withColumn("totalPoints", F.lit(0))
+    rejected = ["partition", "offset", "timestamp", "reason"]
+    kept = [F.col(c) if c in rejected else F.when(good, F.col(c)).alias(c) for c in df.columns]
+    everything = df.select(*kept, F.explode(F.when(good, fan_out_outputs()).otherwise(F.array(F.lit("quarantine")))).alias("output"))
     everything.write.mode("overwrite").partitionBy("output").parquet(out_dir)
     return out_dir
 
