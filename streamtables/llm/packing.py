@@ -11,25 +11,27 @@ which they take turns in proportion to their tokens.
 from __future__ import annotations
 
 import os
-import re
+from array import array
 from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from streamtables.llm.common import read_bytes, stored, texts_as_bytes, tokenizer_file, workers_ready
+from streamtables.llm.common import in_slices, read_bytes, stored, tokenizer_file, workers_ready
 
 SIZE = 4096
 PERIOD = 64  # windows after which no queue is owed anything
 QUEUES = 64  # sources without a target, beyond the largest ones, share the last queue
 TURNS = 50_000  # of the shared queue that are put in order together
 CACHED_WORDS = 400_000
+BROADCAST_ROWS = 200_000  # a larger table of where parts begin is joined by a shuffle
 
 
 @dataclass
@@ -127,61 +129,100 @@ class Queue:
 
 
 _CACHE: dict = {}
-WORD_ENDS = re.compile(rb"(?<=[a-z])([,.])(?=[ \n])")
+SPECIAL = "<|"  # texts that hold it may hold special tokens
 
 
-def runs(text: bytes) -> list[bytes]:
+def split_runs(texts: pa.Array) -> pa.ListArray:
     """Runs of characters that the tokenizer can take one by one.
 
-    Lower case, and a border before a comma or full stop that ends a word, make equal
-    runs of more words.  Texts that may hold special tokens are only split at white space.
+    Lower case, and a border between a letter and the punctuation after it, make equal
+    runs of more words.  (The lower case of U+0130 ends in a mark, which stays with what follows.)  Texts that may hold special tokens are only split at white space.
     """
-    if b"<|" in text:
-        return text.split()
-    return WORD_ENDS.sub(rb" \1", text.lower()).split()
+    texts = texts.cast(pa.string()).fill_null("")
+    eased = pc.replace_substring_regex(pc.ascii_lower(texts), pattern=r"([^\PL\x{130}])([!-&(-/:-@\[-`{-~])", replacement=r"\1 \2")
+    return pc.ascii_split_whitespace(pc.if_else(pc.match_substring(texts, SPECIAL), texts, eased))
+
+
+class Coder:
+    """Token ids of runs, as little-endian 32-bit numbers; remembers the runs met of late.
+
+    Latin letters need no clean-up and never have a border between them, so such runs go
+    straight to the merges of the vocabulary.
+    """
+
+    def __init__(self, vocabulary: str):
+        from tokenizers import Tokenizer, pre_tokenizers
+
+        self.tool = Tokenizer.from_str(vocabulary)
+        self.tool.no_truncation()
+        self.tool.no_padding()
+        self.model = self.tool.model
+        spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters = {c: spell.pre_tokenize_str(chr(c))[0][0] for c in range(0x250) if chr(c).isalpha()}
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def code(self, runs: list[str]) -> list[bytes]:
+        """Ids of distinct runs."""
+        if len(self.recent) > CACHED_WORDS:  # what is still in use moves back as it is met
+            self.recent, self.older = {}, self.recent
+        others = []
+        for run in runs:
+            if run in self.recent:
+                continue
+            ids = self.older.get(run)
+            if ids is None:
+                low = run.lower()
+                if not low.isalpha() or max(low) >= "\u0250":
+                    others.append(run)
+                    continue
+                tokens = self.model.tokenize(low if low.isascii() else low.translate(self.letters))
+                ids = array("I", [t.id for t in tokens]).tobytes()
+            self.recent[run] = ids
+        for i in range(0, len(others), 2000):
+            coded = self.tool.encode_batch_fast(others[i : i + 2000], add_special_tokens=False)
+            self.recent.update((run, array("I", c.ids).tobytes()) for run, c in zip(others[i : i + 2000], coded, strict=True))
+        return [self.recent[run] for run in runs]
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """Ids of each text; null counts as empty."""
+        runs = split_runs(texts)
+        words = runs.flatten().dictionary_encode()
+        coded = pa.array(self.code(words.dictionary.to_pylist()), pa.large_binary()).take(words.indices)
+        ends = np.r_[0, np.cumsum(pc.list_value_length(runs).to_numpy(zero_copy_only=False))]
+        _, offsets, data = coded.buffers()
+        places = np.frombuffer(offsets, np.int64)[ends].tolist()
+        held = memoryview(data) if data else b""
+        return [bytes(held[a:b]) for a, b in zip(places, places[1:])]
 
 
 def tokenize(docs: DataFrame, tokenizer: str, end_id: int, text: str, queue: str) -> DataFrame:
-    """(id columns, queue, ids, part, queue_start): little-endian 32-bit ids of each document, then ``end_id``.
+    """(other columns, ids, doc_tokens, part, queue_start): little-endian 32-bit ids of each document, then ``end_id``.
 
     ``queue_start`` counts the tokens of the same queue before it in the same part.
-    The tokenizer runs once for each new run of characters; the vocabulary must ignore
-    case and treat white space, and the start of punctuation, as a border.
+    The tokenizer runs once for each new run of characters.  Its vocabulary must be a
+    byte-level one that ignores case, drops white space and never joins letters with others.
     """
     source = workers_ready(docs).sparkContext.broadcast(read_bytes(tokenizer).decode())
     keep = [f for f in docs.schema.fields if f.name != text]
-    added = T.StructType().add("ids", "binary").add("part", "integer").add("queue_start", "long")
+    added = T.StructType().add("ids", "binary").add("doc_tokens", "long").add("part", "integer").add("queue_start", "long")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks side by side; threads of each would multiply the memory
-        from tokenizers import Tokenizer
-
         part, used = TaskContext.get().partitionId(), {}
         key = hash(source.value)
         if _CACHE.get("key") != key:
-            _CACHE.update(key=key, tool=Tokenizer.from_str(source.value), words={})
-            _CACHE["tool"].no_truncation()
-            _CACHE["tool"].no_padding()
-        tool, end = _CACHE["tool"], np.array([end_id], "<u4").tobytes()
-        for whole in batches:
-            for k in range(0, whole.num_rows, 1000):
-                batch = whole.slice(k, 1000)
-                words = [runs(t) for t in texts_as_bytes(batch.column(text))]
-                known = _CACHE["words"]
-                if len(known) > CACHED_WORDS:
-                    known.clear()
-                new = list({w for ws in words for w in ws if w not in known})
-                for i in range(0, len(new), 2000):
-                    coded = tool.encode_batch_fast([w.decode() for w in new[i : i + 2000]], add_special_tokens=False)
-                    known.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(new[i : i + 2000], coded, strict=True))
-                ids = [b"".join(map(known.__getitem__, ws)) + end for ws in words]
-                starts = []
-                for q, x in zip(batch.column(queue).to_pylist(), ids, strict=True):
-                    starts.append(used.get(q, 0))
-                    used[q] = starts[-1] + len(x) // 4
-                yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(f.name) for f in keep), pa.array(ids, pa.binary()), pa.array([part] * len(ids), pa.int32()), pa.array(starts, pa.int64())],
-                    names=[f.name for f in keep] + added.names)
+            _CACHE.update(key=key, coder=Coder(source.value))
+        end = np.array([end_id], "<u4").tobytes()
+        for batch in in_slices(batches, text, 8 << 20):
+            ids = [x + end for x in _CACHE["coder"].encode(batch.column(text))]
+            counts, starts = [len(x) // 4 for x in ids], []
+            for q, n in zip(batch.column(queue).to_pylist(), counts, strict=True):
+                starts.append(used.get(q, 0))
+                used[q] = starts[-1] + n
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(f.name) for f in keep), pa.array(ids, pa.binary()), pa.array(counts, pa.int64()), pa.array([part] * len(ids), pa.int32()),
+                 pa.array(starts, pa.int64())], names=[f.name for f in keep] + added.names)
 
     return docs.mapInArrow(run, T.StructType([*keep, *added.fields]))
 
@@ -232,7 +273,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, key: str = "doc
     """
     rows = docs.select(F.col(key).alias("_key"), F.col(text).cast("string").alias("_text"), F.coalesce(F.col(source).cast("string"), F.lit("")).alias("_source"))
     coded = stored(tokenize(rows, tokenizer, end_id, "_text", "_source"), "packing-tokens")
-    parts = coded.groupBy("part", "_source").agg(F.sum(F.octet_length("ids") / 4).cast("long").alias("tokens"))
+    parts = coded.groupBy("part", "_source").agg(F.sum("doc_tokens").alias("tokens"))
     by_source = parts.groupBy("_source").agg(F.sum("tokens").alias("tokens"))
     first = F.lit(False) if targets is None else F.col("_source").isin(list(targets))
     own = max(QUEUES - 1, len(targets or ()))
@@ -246,8 +287,10 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, key: str = "doc
     totals = np.array([*largest.values(), shared], np.int64)
     weights = totals.astype(float) if targets is None else np.array([*(targets.get(s, 0.0) for s in largest), 0.0])
     plan = docs.sparkSession.sparkContext.broadcast(plan_windows(totals, weights, size))
+    if parts.count() <= BROADCAST_ROWS:
+        bases = F.broadcast(bases)
     placed = coded.join(bases, ["part", "_source"]).select("_key", "_source", "ids", "queue", (F.col("base") + F.col("queue_start")).alias("at"),
-                                                           F.lit(0).cast("long").alias("start"), (F.octet_length("ids") / 4).cast("long").alias("doc_tokens"))
+                                                           F.lit(0).cast("long").alias("start"), "doc_tokens")
     if shared:
         turn = max(1, size // QUEUES)
         rest = cut_into_turns(placed.where(F.col("queue") == len(largest)), shared_turns(others, turn), turn)

@@ -1,11 +1,14 @@
 """Text operators against brute force, exact round trips and held-out accuracy, on small rows made up here."""
 
 import os
+import random
 import re
 import zlib
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -91,6 +94,19 @@ def test_similar_groups_agree_with_brute_force(spark):
     assert got == groups(texts)
 
 
+def test_runs_of_a_text_give_the_ids_of_the_whole_text():
+    path = f"{FOLDER}/word_bpe_49k.json"
+    tool, coder, pick = Tokenizer.from_file(path), packing.Coder(Path(path).read_text()), random.Random(4)
+    # made up for the test: what changes under lower case or composition, white space of all kinds, special tokens
+    parts = ["a", "S", "s", "the", "ing", "'", "'s", "'LL", "É", "e\u0301", "\u0130", "ß", "\u212a", "Σ", "я", "中", "1", "٣", ".", ",", "<", "\u0338",
+             "<|endoftext|>", "<|EndOfText|>", "<|", " ", "\n", "\x0b", "\x1c", "\x85", "\u3000", "\u200b", "_", "$", "\0", "😀"]
+    texts = [None, "", " ", *("".join(pick.choices(parts, k=pick.randint(1, 12))) for _ in range(20_000))]
+    want = [np.array(tool.encode(t or "", add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert coder.encode(pa.array(texts)) == want
+    coder.recent, coder.older = {}, coder.recent
+    assert coder.encode(pa.array(texts)) == want
+
+
 def test_packing_uses_each_token_once_and_keeps_the_mixture(spark):
     tool = Tokenizer.from_file(f"{FOLDER}/word_bpe_49k.json")
     texts = ODD + [f"number {i} " * (i % 70) for i in range(300)]
