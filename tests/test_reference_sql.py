@@ -7,8 +7,9 @@ import duckdb
 import pytest
 
 from streamtables.plans import connect, population, reports, retail, sales, topics
+from streamtables.streaming import outages
 
-TABLES = ["purchase_log", "sales_log", "message_log", "text_log", "profile_log", "population_log", "shop_orders"]
+TABLES = ["purchase_log", "sales_log", "message_log", "text_log", "profile_log", "population_log", "shop_orders", "device_payloads"]
 
 CASES = [
     (topics.next_offsets_job, topics.NEXT_OFFSETS_SQL),
@@ -25,6 +26,7 @@ CASES = [
     (sales.department_top_sale_job, sales.DEPARTMENT_TOP_SALE_SQL),
     (sales.sales_champion_job, sales.SALES_CHAMPION_SQL),
     (reports.product_revenue_share_job, reports.PRODUCT_REVENUE_SHARE_SQL),
+    (outages.device_outages_job, outages.DEVICE_OUTAGES_SQL),
 ]
 
 
