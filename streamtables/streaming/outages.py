@@ -28,12 +28,12 @@ DEVICE_OUTAGES_SQL = """
 WITH deliveries AS (
   SELECT *, string_split(mqtt_topic, '/') AS parts FROM device_payloads
 ), messages AS (
-  SELECT parts[2] AS device, min(received_at) AS at FROM deliveries
+  SELECT parts[2] AS device, min(received_at) AS heard FROM deliveries
   WHERE qos = 1 AND len(parts) > 2 GROUP BY parts[2], mqtt_topic, message_id, payload
   UNION ALL
   SELECT parts[2], received_at FROM deliveries WHERE qos IS DISTINCT FROM 1 AND len(parts) > 2
 ), stretches AS (
-  SELECT device, at AS "silentFrom", lead(at) OVER (PARTITION BY device ORDER BY at) AS "silentTo" FROM messages
+  SELECT device, heard AS "silentFrom", lead(heard) OVER (PARTITION BY device ORDER BY heard) AS "silentTo" FROM messages
 )
 SELECT * FROM stretches
 WHERE coalesce("silentTo", (SELECT max(received_at) FROM device_payloads)) - "silentFrom" > INTERVAL 24 HOUR
