@@ -1,9 +1,10 @@
 """Approximate nearest neighbours with balanced posting lists.
 
-Centroids of a sample split the vectors into lists of similar length.  A vector near the
-border of several lists is kept in each of them.  The centroids form a graph in memory,
-which is walked from neighbour to neighbour to find the lists of a vector or query; lists
-much farther away than the closest one are left out.
+Centroids of a sample split the vectors into lists of similar length.  A vector at the
+border of two lists is kept in both.  The centroids form a graph in memory, which is
+walked from neighbour to neighbour.  A query goes to all lists up to a ratio of the
+distance of the closest one.  The ratio is measured on the sample: it is the one that
+finds enough of the true neighbours there, so vectors without clusters get more lists.
 """
 
 from __future__ import annotations
@@ -19,12 +20,15 @@ from pyspark.sql import functions as F
 from streamtables.llm.common import stored, workers_ready
 from streamtables.llm.vectors import best, matrix, search_tiles, spread, usable
 
-SAMPLE_ROWS = 40_000
+SAMPLE_ROWS = 160_000
+SAMPLE_BYTES = 64 << 20
 LIST_ROWS = 400  # wanted length of a list
-CENTROIDS = 4096  # beyond this number lists grow with the table
+CENTROIDS = 16_384  # beyond this number lists grow with the table
 TILE_ROWS = 8192  # a longer list is split
-NEAR, REACH = 1.04, 1.25  # lists up to this ratio of the smallest distance: of a stored vector, of a query
-BEAM = 48
+COPIES, NEAR = 2, 1.05  # a border vector is kept in so many lists, up to this ratio of the smallest distance
+FOUND = 0.97  # share of the true neighbours in the sample whose lists a query has to reach
+BEAM = 48  # centroids that a walk keeps in view at first
+PASSES = 3  # in which centroids move to the middle of their points
 
 
 @dataclass
@@ -49,6 +53,14 @@ def distances(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(0, (x * x).sum(axis=1)[:, None] + (y * y).sum(axis=1) - 2 * x @ y.T))
 
 
+def smallest(values: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places and values of the ``n`` smallest of each row, or all if there are fewer, in order."""
+    n = min(n, values.shape[1])
+    at = np.argpartition(values, n - 1, axis=1)[:, :n]
+    at = np.take_along_axis(at, np.argsort(np.take_along_axis(values, at, axis=1), axis=1, kind="stable"), axis=1)
+    return at, np.take_along_axis(values, at, axis=1)
+
+
 def balanced_centroids(x: np.ndarray, size: int, rng: np.random.Generator) -> list[np.ndarray]:
     """Split the points in two around the middle of the line between two centres until at most ``size`` are together."""
     if len(x) <= size:
@@ -71,53 +83,94 @@ def build_graph(sample: np.ndarray, norm: float, lists: int, degree: int = 24) -
     points = lifted(sample, norm, query=False)
     centroids = np.stack(balanced_centroids(points, max(1, -(-len(points) // lists)), rng))
     n = len(centroids)
-    near = np.concatenate([np.argsort(distances(centroids[i : i + 512], centroids), axis=1)[:, 1 : degree + 1] for i in range(0, n, 512)])
+    unit = lambda x: x / np.maximum(np.sqrt((x * x).sum(axis=1, keepdims=True)), 1e-12)  # a centroid inside the sphere of the points would be near to all of them
+    centroids = unit(centroids)
+    for _ in range(PASSES):  # the halves cut through clusters; centroids move to the middle of the points next to them
+        own = np.concatenate([distances(points[i : i + 2048], centroids).argmin(axis=1) for i in range(0, len(points), 2048)])
+        order = np.argsort(own, kind="stable")
+        held, first = np.unique(own[order], return_index=True)
+        centroids[held] = unit(np.add.reduceat(points[order], first))
+    near = np.concatenate([smallest(distances(centroids[i : i + 512], centroids), degree + 1)[0][:, 1:] for i in range(0, n, 512)])
     links = np.c_[near, rng.integers(0, n, (n, 4))]
     return CentroidGraph(centroids, links, rng.choice(n, min(n, BEAM), replace=False), norm)
 
 
-def walk(graph: CentroidGraph, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The closest centroids found for each point and their distances, nearest first."""
-    n, count = len(points), len(graph.centroids)
-    each = np.arange(n)[:, None]
-    reached, opened = np.full((n, count), np.inf, np.float32), np.zeros((n, count), bool)
-    beam = np.tile(graph.entries, (n, 1))
+def walk(graph: CentroidGraph, points: np.ndarray, ratio: float = 0.0) -> np.ndarray:
+    """Distances of each point from the centroids met on its walk; infinite for all others.
+
+    A walk opens the nearest centroids met so far.  It ends when the nearest ``BEAM`` are
+    open, and goes on with more while all of those are within ``ratio`` of the smallest distance.
+    """
+    count = len(graph.centroids)
+    reached, opened = np.full((len(points), count), np.inf), np.zeros((len(points), count), bool)
     reached[:, graph.entries] = distances(points, graph.centroids[graph.entries])
-    while True:
-        far = np.where(opened[each, beam], np.inf, reached[each, beam])
-        step = np.argsort(far, axis=1)[:, :4]  # the nearest centroids not opened yet
-        todo = np.isfinite(np.take_along_axis(far, step, axis=1)).any(axis=1)
-        if not todo.any():
-            break
-        at = np.take_along_axis(beam, step, axis=1)
-        opened[each, at] = True
-        new = graph.links[at].reshape(n, -1)
-        gap = graph.centroids[new[todo]] - points[todo][:, None]
-        reached[each[todo], new[todo]] = np.sqrt(np.einsum("ijk,ijk->ij", gap, gap))
-        together = np.sort(np.c_[beam, new], axis=1)
-        values = reached[each, together]
-        values[:, 1:][together[:, 1:] == together[:, :-1]] = np.inf
-        beam = np.take_along_axis(together, np.argsort(values, axis=1, kind="stable")[:, : beam.shape[1]], axis=1)
-    found = reached[each, beam]
-    order = np.argsort(found, axis=1, kind="stable")
-    return np.take_along_axis(beam, order, axis=1), np.take_along_axis(found, order, axis=1)
-
-
-def with_lists(rows: DataFrame, source, query: bool) -> DataFrame:
-    """(list, id, v): each vector once for every list within the ratio of its smallest distance."""
+    rows, width = np.arange(len(points)), min(BEAM, count)
+    while len(rows):
+        left = rows
+        while len(left):
+            beam, far = smallest(reached[left], width)
+            far[opened[left[:, None], beam]] = np.inf
+            step, far = smallest(far, max(4, min(width // 8, 1200 // len(left))))
+            going = np.isfinite(far[:, 0])
+            left, at = left[going], np.take_along_axis(beam, step, axis=1)[going]
+            opened[left[:, None], at] = True
+            new = graph.links[at].reshape(len(left), at.shape[1] * graph.links.shape[1])
+            gap = graph.centroids[new] - points[left][:, None]
+            reached[left[:, None], new] = np.sqrt(np.einsum("ijk,ijk->ij", gap, gap))
+        far = smallest(reached[rows], width)[1]
+        rows = rows[far[:, -1] <= np.maximum(far[:, 0], 1e-6) * ratio] if width < count else rows[:0]
+        width = min(4 * width, count)
+    return reached
+
+
+def own_lists(graph: CentroidGraph, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(row, list): the closest list of each stored vector, and others for vectors at a border."""
+    lists, far = smallest(walk(graph, points), COPIES)
+    keep = far <= np.maximum(far[:, :1], 1e-6) * NEAR
+    keep[:, 0] = True
+    row, place = np.nonzero(keep)
+    return row, lists[row, place]
+
+
+def asked_lists(graph: CentroidGraph, points: np.ndarray, ratio: float) -> tuple[np.ndarray, np.ndarray]:
+    """(row, list): all lists within ``ratio`` of the smallest distance of each query."""
+    far = walk(graph, points, ratio)
+    return np.nonzero(far <= np.maximum(far.min(axis=1, keepdims=True), 1e-6) * ratio)
+
+
+def needed_ratio(graph: CentroidGraph, sample: np.ndarray, k: int, queries: int = 512) -> float:
+    """The ratio at which queries from the sample reach ``FOUND`` of their ``k`` nearest vectors in it."""
+    chosen, needed = np.random.default_rng(5).permutation(len(sample))[:queries], [np.ones(1)]
+    for i in range(0, len(chosen), 64):
+        own = chosen[i : i + 64]
+        scores = -sample[own] @ sample.T
+        scores[np.arange(len(own)), own] = np.inf
+        near, score = smallest(scores, k)
+        query, place = np.nonzero(np.isfinite(score))
+        far = distances(lifted(sample[own], graph.norm, query=True), graph.centroids)
+        far = np.maximum(far, 1e-6) / np.maximum(far.min(axis=1, keepdims=True), 1e-6)
+        row, held = own_lists(graph, lifted(sample[near[query, place]], graph.norm, query=False))
+        least = np.full(len(query), np.inf)
+        np.minimum.at(least, row, far[query[row], held])
+        needed.append(least)
+    return float(np.quantile(np.concatenate(needed), FOUND)) * (1 + 1e-9)
+
+
+def with_lists(rows: DataFrame, source, ratio: float | None = None) -> DataFrame:
+    """(list, id, v): stored vectors in their lists or, with a ``ratio``, queries in all lists that they ask."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         graph = source.value
+        size = max(8, min(256, (1 << 20) // len(graph.centroids)))
         for whole in batches:
-            for k in range(0, whole.num_rows, 256):
-                batch = whole.slice(k, 256)
-                lists, far = walk(graph, lifted(matrix(batch.column("v")), graph.norm, query))
-                far = np.maximum(far, 1e-6)
-                keep = far <= far[:, :1] * (REACH if query else NEAR)
-                keep[:, 1:] &= lists[:, 1:] != lists[:, :-1]
-                row, place = np.nonzero(keep)
-                own = pa.array(row)
-                yield pa.RecordBatch.from_arrays([pa.array(lists[row, place].astype(np.int64)), batch.column("id").take(own), batch.column("v").take(own)], names=["list", "id", "v"])
+            for k in range(0, whole.num_rows, size):
+                batch = whole.slice(k, size)
+                points = lifted(matrix(batch.column("v")), graph.norm, query=ratio is not None)
+                row, lists = own_lists(graph, points) if ratio is None else asked_lists(graph, points, ratio)
+                for i in range(0, len(row), 10_000):
+                    own = pa.array(row[i : i + 10_000])
+                    yield pa.RecordBatch.from_arrays([pa.array(lists[i : i + 10_000].astype(np.int64)), batch.column("id").take(own), batch.column("v").take(own)],
+                                                     names=["list", "id", "v"])
 
     return rows.select("id", "v").mapInArrow(run, "list long, id long, v array<double>")
 
@@ -145,26 +198,29 @@ def nearest_in_tile(k: int):
 def nearest(vectors: DataFrame, is_query, k: int, key: str, vector: str) -> DataFrame:
     """(query_id, rank, vec_id, score): about the ``k`` largest inner products of each query row with all other rows.
 
-    The lists are laid out from at most ``SAMPLE_ROWS`` vectors; every vector is stored and
+    The lists are laid out from a sample of at most about ``SAMPLE_ROWS`` vectors and ``SAMPLE_BYTES``; every vector is stored and
     can be found.  Scores are exact, ties go to the smaller id.  Rows with the query's own
     id are no candidates and repeated rows count once.  Vectors that are null, zero or hold
     null or non-finite values take no part.
     """
     spark = workers_ready(vectors)
     rows = usable(vectors, key, vector).where("exists(v, x -> x != 0)")
-    size = rows.agg(F.count("*").alias("n"), F.max(F.sqrt(F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x))).alias("norm")).first()
+    size = rows.agg(F.count("*").alias("n"), F.max(F.sqrt(F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x))).alias("norm"), F.max(F.size("v")).alias("width")).first()
     if not size.n:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    share = int(min(1.0, SAMPLE_ROWS / size.n) * (1 << 31))
-    sample = rows.where(F.pmod(F.xxhash64("id", F.lit(1)), F.lit(1 << 31)) <= share).select("v").limit(2 * SAMPLE_ROWS).toArrow()
+    wanted = max(1, min(SAMPLE_ROWS, SAMPLE_BYTES // (8 * size.width)))
+    share = int(min(1.0, wanted / size.n) * (1 << 31))
+    sample = rows.where(F.pmod(F.xxhash64("id", F.lit(1)), F.lit(1 << 31)) <= share).select("v").limit(2 * wanted).toArrow()
     points = matrix(sample.column("v").combine_chunks()) if sample.num_rows else np.array([rows.first().v])
-    graph = spark.sparkContext.broadcast(build_graph(points, size.norm, min(CENTROIDS, -(-size.n // LIST_ROWS))))
-    placed = stored(with_lists(rows, graph, query=False), "posting-lists")
+    made = build_graph(points, size.norm, min(CENTROIDS, -(-size.n // LIST_ROWS)))
+    ratio = needed_ratio(made, points, max(1, -(-k * len(points) // size.n)))
+    graph = spark.sparkContext.broadcast(made)
+    placed = stored(with_lists(rows, graph), "posting-lists")
     tiles = placed.groupBy("list").agg(F.ceil(F.count("*") / TILE_ROWS).alias("parts"))
     tile = lambda part: (F.col("list") * (1 << 32) + part).alias("tile")
     held = placed.join(F.broadcast(tiles), "list").select(tile(spread("id", F.col("parts"))), "id", "v")  # at most a row for each centroid
     queries = rows.where(is_query(F.col("id"))).groupBy("id").agg(F.min("v").alias("v"))
-    asked = with_lists(queries, graph, query=True).join(F.broadcast(tiles), "list")
+    asked = with_lists(queries, graph, ratio).join(F.broadcast(tiles), "list")
     asked = asked.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).select(tile(F.col("part")), "id", "v")
     found = search_tiles(held, asked, nearest_in_tile(k), "double")
     return best(found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")), k)
