@@ -37,3 +37,9 @@ def test_few_batches(spark, tables, job, result):
     out = new_output_dir(spark, "test")
     assert job(spark, tables, out_dir=out).count() == result
     assert batches(f"{out}/_checkpoint") == 1
+
+
+def test_a_resumed_reader_takes_large_batches(spark, tables):
+    out = new_output_dir(spark, "test")
+    assert jobs.resume_from_checkpoint_job(spark, tables, out_dir=out).distinct().count() == 4000
+    assert batches(f"{out}/group-b/_checkpoint") <= 2
