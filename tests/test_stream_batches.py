@@ -34,6 +34,7 @@ def batches(checkpoint):
     (jobs.query_sales_state_job, 1),
     (jobs.exactly_once_word_count_job, 2),
     (jobs.write_atomic_job, 4000),
+    (jobs.scan_committed_job, 4000),
 ])
 def test_few_batches(spark, tables, job, result):
     out = new_output_dir(spark, "test")
