@@ -46,3 +46,11 @@ def test_a_resumed_reader_takes_large_batches(spark, tables):
     out = new_output_dir(spark, "test")
     assert jobs.resume_from_checkpoint_job(spark, tables, out_dir=out).distinct().count() == 4000
     assert batches(f"{out}/group-b/_checkpoint") <= 2
+
+
+def test_small_batches_are_shared_among_streams(spark, tables):
+    out = new_output_dir(spark, "test")
+    sizes = [r.records for r in jobs.paced_micro_batches_job(spark, tables, max_records=200, out_dir=out).collect()]
+    assert sum(sizes) == 4000 and max(sizes) <= 200
+    streams = [batches(f"{out}/_checkpoint/{i}") for i in os.listdir(f"{out}/_checkpoint")]
+    assert sum(streams) == len(sizes) > 2 * max(streams)
