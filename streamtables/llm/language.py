@@ -239,10 +239,11 @@ def language_model(docs: DataFrame) -> GruModel:
     return fit_on_sample(docs.where(crc32_bucket("doc_id", 4) != 2))
 
 
-def least_scores(docs: DataFrame, model: GruModel, sample_rows: int = 300, share: float = 0.01) -> dict[str, float]:
+def least_scores(docs: DataFrame, model: GruModel, share: float = 0.01) -> dict[str, float]:
     """The score below which a text does not count as one of the model's languages, for each of them.
 
-    All but ``share`` of the held-out documents of a language score higher.  The limit is
+    All but ``share`` of the held-out documents of a language score as much; every one of them is
+    read, and scores are told apart by 0.0001.  The limit is
     never below the middle between chance and certainty.  A model of one language gives
     every text the score 1 and can rule out nothing, so its limit is 0.
     """
@@ -250,8 +251,9 @@ def least_scores(docs: DataFrame, model: GruModel, sample_rows: int = 300, share
     if k < 2:
         return dict.fromkeys(model.languages, 0.0)
     held_out = docs.select("doc_id", "text", "lang").where((crc32_bucket("doc_id", 4) == 2) & F.col("lang").isin(model.languages))
-    found = identify_language(label_sample(held_out, "doc_id", "lang", sample_rows), model).where("lang_pred = lang")
-    limits = {r.lang: r.least for r in found.groupBy("lang").agg(F.percentile("score", F.lit(share)).alias("least")).collect()}
+    found = identify_language(held_out, model).where("lang_pred = lang")
+    score = F.floor(F.col("score") * 10_000) / 10_000  # few distinct values, whose counts fit in memory
+    limits = {r.lang: r.least for r in found.groupBy("lang").agg(F.percentile(score, F.lit(share)).alias("least")).collect()}
     return {language: max(limits.get(language, 0.0), (1 + 1 / k) / 2) for language in model.languages}
 
 
