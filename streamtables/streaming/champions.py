@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 from decimal import Decimal
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,23 +17,19 @@ from streamtables.streaming.versions import read_version, write_part
 
 log = logging.getLogger(__name__)
 
-SELLER = f"total {MONEY}, lastAt timestamp, lastPartition int, lastOffset long"
 CHAMPION = (f"department string, userName string, saleAmount double, runningTotal {MONEY}, "
             "timestamp timestamp, partition int, offset long")
 
 
-def add_up_sales(rows: pd.DataFrame, seller: tuple | None) -> tuple[pd.DataFrame, tuple]:
+def add_up_sales(rows: list[tuple], seller: tuple | None) -> tuple[list[tuple], tuple]:
     """Give each sale its seller's total so far; a record at or before the last position is a repeat."""
-    total, at, partition, offset = seller or (Decimal(0), None, -1, -1)
-    last = None if at is None else (pd.Timestamp(at), partition, offset)
-    totals, new = [], []
-    for position, amount in zip(zip(*(rows[c] for c in ARRIVAL), strict=True), rows["exactAmount"], strict=True):
-        new.append(last is None or position > last)
-        if new[-1]:
-            total, last = total + amount, position
-        totals.append(total)
-    out = rows.assign(runningTotal=totals)[new]
-    return out[[c.split()[0] for c in CHAMPION.split(", ")]], (total, last[0].to_pydatetime(), *map(int, last[1:]))
+    total, last = seller or (Decimal(0), None)
+    out = []
+    for department, name, amount, exact, *position in rows:
+        if last is None or position > last:
+            total, last = total + exact, position
+            out.append((department, name, amount, total, *position))
+    return out, (total, last)
 
 
 def better_champions(sales: DataFrame) -> DataFrame:
@@ -52,8 +47,9 @@ def stream_champions(spark: SparkSession, landing: str, out: str, files_per_batc
     """
     decoded = decode_sales(read_topic_stream(spark, landing, max_files=files_per_batch))
     counted = decoded.observe("decoded", F.count_if(~F.col("good")).alias("undecodable"))
-    sold = counted.where(F.col("good") & F.col("userName").isNotNull()).drop("key", "totalSalesAmount", "good")
-    totals = with_keyed_state(sold, ["userName"], ARRIVAL, add_up_sales, SELLER, CHAMPION)
+    sold = counted.where(F.col("good") & F.col("userName").isNotNull())
+    sold = sold.select("department", "userName", "saleAmount", "exactAmount", *ARRIVAL)
+    totals = with_keyed_state(sold, ["userName"], ARRIVAL, add_up_sales, CHAMPION)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         before = read_version(batch.sparkSession, f"{out}/champions", CHAMPION, before=batch_id)

@@ -2,45 +2,40 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtables.plans.retail import ARRIVAL, PURCHASE_TABLE, masked_transactions
 from streamtables.session import new_output_dir, prepare
 from streamtables.sources import topics as S
-from streamtables.streaming.keyed import land_in_order, with_keyed_state
+from streamtables.streaming.keyed import land_in_order, state_parts, with_keyed_state
 from streamtables.streaming.runs import read_topic_stream, run_until_done
 
-HISTORY = "purchases long, lastAt timestamp, departments array<string>, points long, sends array<long>"
 KNOWN = ("partition int, offset long, customerId string, earlierPurchases long, lastPurchaseAt timestamp, "
          "newDepartment boolean, rewardPoints int, totalPoints long")
 
 
-def remember_purchases(rows: pd.DataFrame, history: tuple | None) -> tuple[pd.DataFrame, tuple]:
+def remember_purchases(rows: list[tuple], history: tuple | None) -> tuple[list[tuple], tuple]:
     """Compare each purchase with the customer's earlier ones.
 
+    The history has their number, the time of the last one, the departments, the points and the last sends.
     In an ordered stream a record from before the last purchase can only be a repeat, and copies of one
     send share its time.  So the sends of the last moment are all that has to be kept to count each once.
     """
-    count, last, departments, points, sends = history or (0, None, [], 0, [])
-    last = None if last is None else pd.Timestamp(last)
-    departments, sends, out = list(departments), list(sends), []
-    seen = set(departments)
-    columns = ("partition", "offset", "customerId", "timestamp", "department", "rewardPoints", "send")
-    for partition, offset, customer, at, department, reward, send in zip(*(rows[c] for c in columns), strict=True):
-        if last is not None and (at < last or (at == last and send in sends)):
+    count, last, departments, points, sends = history or (0, None, set(), 0, [])
+    out = []
+    for partition, offset, at, customer, department, reward, send, accepted in rows:
+        if not accepted or (last is not None and (at < last or (at == last and send in sends))):
             continue
-        points += int(reward)
-        out.append((partition, offset, customer, count, last, department not in seen, reward, points))
-        if department not in seen:
-            seen.add(department)
-            departments.append(department)
-        sends = [*sends, send] if at == last else [send]
+        points += reward
+        new = department not in departments
+        out.append((partition, offset, customer, count, last, new, reward, points))
+        departments.add(department)
+        if at != last:
+            sends = []
+        sends.append(send)
         count, last = count + 1, at
-    names = [c.split()[0] for c in KNOWN.split(", ")]
-    known = pd.DataFrame(out, columns=names).astype({"lastPurchaseAt": "datetime64[us]"})
-    return known, (count, last.to_pydatetime(), departments, points, sends)
+    return out, (count, last, departments, points, sends)
 
 
 def customers_as_known(records: DataFrame) -> DataFrame:
@@ -50,24 +45,25 @@ def customers_as_known(records: DataFrame) -> DataFrame:
     """
     # copies of one send have equal bytes in key and value; their hash takes the key's place
     hashed = records.withColumn("key", F.xxhash64("key", "value"))
-    bought = masked_transactions(hashed).where(F.col("reason").isNull())
-    needed = bought.select("partition", "offset", "timestamp", "customerId", F.lower("department").alias("department"),
-                           "rewardPoints", F.col("key").alias("send"))
-    return with_keyed_state(needed, ["customerId"], ARRIVAL, remember_purchases, HISTORY, KNOWN)
+    # rejected records are left out by the update: a filter next to the decoding would parse the JSON twice
+    needed = masked_transactions(hashed).select(
+        "partition", "offset", "timestamp", "customerId", F.lower("department").alias("department"), "rewardPoints",
+        F.col("key").alias("send"), F.col("reason").isNull().alias("accepted"))
+    return with_keyed_state(needed, ["customerId"], ARRIVAL, remember_purchases, KNOWN)
 
 
-def stream_customers(spark: SparkSession, landing: str, out: str, files_per_batch: int = 8) -> DataFrame:
+def stream_customers(spark: SparkSession, landing: str, out: str, files_per_batch: int = 32) -> DataFrame:
     """Take what has landed since the last run, and return all that has been written below ``out``.
 
     The state and the position are in the checkpoint, and readers see the files of committed batches only.
     """
     known = customers_as_known(read_topic_stream(spark, landing, max_files=files_per_batch))
-    run_until_done(known.writeStream.format("parquet").option("path", f"{out}/known"), f"{out}/_checkpoint")
+    run_until_done(known.writeStream.format("parquet").option("path", f"{out}/known"), f"{out}/_checkpoint", state_parts(spark))
     return spark.read.schema(KNOWN).parquet(f"{out}/known")
 
 
 def keyed_state_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                    records_per_file: int = 50_000, files_per_batch: int = 8) -> DataFrame:
+                    records_per_file: int = 50_000, files_per_batch: int = 32) -> DataFrame:
     """Tell for each purchase, as it arrives, what is known of its customer."""
     prepare(spark)
     out = out_dir or new_output_dir(spark, "customers")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from streamtables.session import new_output_dir
-from streamtables.streaming import jobs
+from streamtables.streaming import customers, jobs
 
 # made-up records
 VALUES = {
@@ -54,3 +54,15 @@ def test_small_batches_are_shared_among_streams(spark, tables):
     assert sum(sizes) == 4000 and max(sizes) <= 200
     streams = [batches(f"{out}/_checkpoint/{i}") for i in os.listdir(f"{out}/_checkpoint")]
     assert sum(streams) == len(sizes) > 2 * max(streams)
+
+
+@pytest.mark.parametrize(("module", "job", "result"), [
+    (customers, customers.keyed_state_job, 4000),
+])
+def test_state_of_many_keys_is_kept_in_few_parts(spark, tables, monkeypatch, module, job, result):
+    monkeypatch.setattr(module, "state_parts", lambda session: 2, raising=False)
+    out = new_output_dir(spark, "test")
+    assert job(spark, tables, out_dir=out, records_per_file=200).count() == result
+    assert batches(f"{out}/_checkpoint") == 1
+    assert sum(name.isdigit() for name in os.listdir(f"{out}/_checkpoint/state/0")) == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
