@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from streamtables.plans.sales import ARRIVAL, MONEY, SALES_TABLE, decode_sales
 from streamtables.session import new_output_dir, prepare
 from streamtables.sources import topics as S
-from streamtables.streaming.keyed import land_in_order, with_keyed_state
+from streamtables.streaming.keyed import land_in_order, state_parts, with_keyed_state
 from streamtables.streaming.runs import read_topic_stream, run_until_done
 from streamtables.streaming.versions import read_version, write_part
 
@@ -39,7 +39,7 @@ def better_champions(sales: DataFrame) -> DataFrame:
     return best.agg(F.max_by(F.struct(*[c for c in sales.columns if c != "department"]), rank).alias("best")).select("department", "best.*")
 
 
-def stream_champions(spark: SparkSession, landing: str, out: str, files_per_batch: int = 8) -> DataFrame:
+def stream_champions(spark: SparkSession, landing: str, out: str, files_per_batch: int = 32) -> DataFrame:
     """Take the sales that have landed since the last run; returns the champions as of now.
 
     Sellers' totals are state of the stream.  Each batch writes the next version of the champion
@@ -56,14 +56,14 @@ def stream_champions(spark: SparkSession, landing: str, out: str, files_per_batc
         now = write_part(better_champions(before.unionByName(batch)).select(before.columns), f"{out}/champions", batch_id)
         write_part(now.exceptAll(before), f"{out}/changes", batch_id)
 
-    query = run_until_done(totals.writeStream.foreachBatch(merge), f"{out}/_checkpoint")
+    query = run_until_done(totals.writeStream.foreachBatch(merge), f"{out}/_checkpoint", state_parts(spark))
     skipped = sum(p.observedMetrics["decoded"].undecodable for p in query.recentProgress if "decoded" in p.observedMetrics)
     log.info("sales champions: %s undecodable records skipped", skipped)
     return read_version(spark, f"{out}/champions", CHAMPION)
 
 
 def sales_champion_stream_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                              records_per_file: int = 50_000, files_per_batch: int = 8) -> DataFrame:
+                              records_per_file: int = 50_000, files_per_batch: int = 32) -> DataFrame:
     """Keep the champion table up to date from the sales topic; returns it after all sales."""
     prepare(spark)
     out = out_dir or new_output_dir(spark, "champions")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from streamtables.session import new_output_dir
-from streamtables.streaming import customers, jobs
+from streamtables.streaming import champions, customers, jobs
 
 # made-up records
 VALUES = {
@@ -58,6 +58,7 @@ def test_small_batches_are_shared_among_streams(spark, tables):
 
 @pytest.mark.parametrize(("module", "job", "result"), [
     (customers, customers.keyed_state_job, 4000),
+    (champions, champions.sales_champion_stream_job, 1),
 ])
 def test_state_of_many_keys_is_kept_in_few_parts(spark, tables, monkeypatch, module, job, result):
     monkeypatch.setattr(module, "state_parts", lambda session: 2, raising=False)
