@@ -11,11 +11,11 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtables.llm.common import crc32_bucket, in_pieces, label_sample, slice_of, workers_ready
+from streamtables.llm.common import crc32_bucket, in_pieces, in_slices, label_sample, slice_of, texts_as_bytes, workers_ready
 
 STEP = 4  # chunks are two steps long and start one step apart
 WIDTH = 4  # values in a byte's embedding
@@ -150,6 +150,12 @@ def fit_on_sample(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     return fit([r.t.encode() for r in got], np.array([r.y for r in got], np.float32))
 
 
+def score_column(scorer: Scorer, texts: pa.Array) -> np.ndarray:
+    """Scores of an Arrow column, which may hold thousands of long texts; a few megabytes are unpacked at a time."""
+    parts = in_slices([pa.record_batch([texts], names=["text"])], "text")
+    return np.concatenate([np.zeros(0), *(scorer.score(texts_as_bytes(p.column("text"))) for p in parts)])
+
+
 def score_quality(docs: DataFrame, model: ConvModel, text: str = "text", score: str = "score") -> DataFrame:
     """Add the probability that each whole text is of good quality.
 
@@ -157,11 +163,11 @@ def score_quality(docs: DataFrame, model: ConvModel, text: str = "text", score:
     """
     source = workers_ready(docs).sparkContext.broadcast(model)
 
-    @F.pandas_udf("double")
-    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scorer = Scorer(source.value)
         for batch in batches:
-            yield pd.Series(scorer.score([(t or "").encode() for t in batch]))
+            yield pa.array(score_column(scorer, batch))
 
     return docs.withColumn(score, predict(F.col(text)))
 
