@@ -190,6 +190,13 @@ def _aligner(source) -> WordAligner:
     return _LOADED[key]
 
 
+def _unload() -> None:
+    """Free a worker that aligned texts before and needs its words no more."""
+    if _LOADED:
+        _LOADED.clear()
+        pa.default_memory_pool().release_unused()
+
+
 def _numbers(values: array) -> np.ndarray:
     return np.array(values, dtype=np.int64)
 
@@ -214,6 +221,7 @@ def aligned_words(docs: DataFrame, tokenizer: str, model: str, key: str, text: s
             groups = [";".join(map(aligner.groups.__getitem__, numbers[a:b])) for a, b in zip(ends, ends[1:])]
             yield pa.RecordBatch.from_arrays([piece.column("key"), *counts, pa.array(groups, pa.string()), links],
                                              names=["key", "n_left", "n_right", "groups", "links"])
+        aligner.shrink()  # the worker may stay idle from now on
 
     kind = docs.schema[key].dataType.simpleString()
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
@@ -232,8 +240,7 @@ def link_counts(aligned: DataFrame) -> DataFrame:
     both vocabularies have bytes, some hundred thousand, however many texts there are.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _LOADED.clear()  # a worker that aligned texts before needs its words no more
-        pa.default_memory_pool().release_unused()
+        _unload()
         for batch in batches:
             pairs, times = np.unique(pc.list_flatten(batch.column("links")).to_numpy(zero_copy_only=False), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(times)], names=["link", "times"])
@@ -265,6 +272,7 @@ def align_tokens(docs: DataFrame, tokenizer: str, model: str, key: str = "doc_id
 
     @F.arrow_udf("n_best long, count_sum long")
     def score(links: pa.Array) -> pa.Array:
+        _unload()
         known, times, best = counts.value
         ends = np.append(0, np.cumsum(pc.list_value_length(links).to_numpy()))
         at = np.searchsorted(known, pc.list_flatten(links).to_numpy(zero_copy_only=False))
