@@ -5,6 +5,7 @@ border of two lists is kept in both.  The centroids form a graph in memory, whic
 walked from neighbour to neighbour.  A query goes to all lists up to a ratio of the
 distance of the closest one.  The ratio is measured on the sample: it is the one that
 finds enough of the true neighbours there, so vectors without clusters get more lists.
+Lists that queries ask together share a tile, which is searched once for all of them.
 """
 
 from __future__ import annotations
@@ -156,8 +157,28 @@ def needed_ratio(graph: CentroidGraph, sample: np.ndarray, k: int, queries: int
     return float(np.quantile(np.concatenate(needed), FOUND)) * (1 + 1e-9)
 
 
-def with_lists(rows: DataFrame, source, ratio: float | None = None) -> DataFrame:
-    """(list, id, v): stored vectors in their lists or, with a ``ratio``, queries in all lists that they ask."""
+def asked_together(graph: CentroidGraph, sample: np.ndarray, ratio: float, queries: int = 256) -> int:
+    """How many lists a query asks, in the middle of some queries from the sample."""
+    chosen = lifted(sample[np.random.default_rng(7).permutation(len(sample))[:queries]], graph.norm, query=True)
+    counts = [np.bincount(asked_lists(graph, chosen[i : i + 64], ratio)[0]) for i in range(0, len(chosen), 64)]
+    return max(1, int(np.median(np.concatenate(counts))))
+
+
+def shared_tiles(sizes: np.ndarray, together: int) -> np.ndarray:
+    """The tile of each list: up to ``together`` neighbouring lists with at most ``TILE_ROWS`` vectors, or one longer list."""
+    tiles, tile, held, lists = np.zeros(len(sizes), np.int64), 0, 0, 0
+    for i, size in enumerate(sizes.tolist()):
+        if lists == together or lists and held + size > TILE_ROWS:
+            tile, held, lists = tile + 1, 0, 0
+        tiles[i], held, lists = tile, held + size, lists + 1
+    return tiles
+
+
+def with_lists(rows: DataFrame, source, ratio: float | None = None, tiles: np.ndarray | None = None) -> DataFrame:
+    """(list, id, v): stored vectors in their lists or, with a ``ratio``, queries in all lists that they ask.
+
+    With ``tiles``, the tile of each list, ``list`` is a tile, to which a query goes once.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         graph = source.value
@@ -167,6 +188,8 @@ def with_lists(rows: DataFrame, source, ratio: float | None = None) -> DataFrame
                 batch = whole.slice(k, size)
                 points = lifted(matrix(batch.column("v")), graph.norm, query=ratio is not None)
                 row, lists = own_lists(graph, points) if ratio is None else asked_lists(graph, points, ratio)
+                if tiles is not None:
+                    row, lists = np.unique(np.stack([row, tiles[lists]]), axis=1)
                 for i in range(0, len(row), 10_000):
                     own = pa.array(row[i : i + 10_000])
                     yield pa.RecordBatch.from_arrays([pa.array(lists[i : i + 10_000].astype(np.int64)), batch.column("id").take(own), batch.column("v").take(own)],
@@ -216,11 +239,17 @@ def nearest(vectors: DataFrame, is_query, k: int, key: str, vector: str) -> Data
     ratio = needed_ratio(made, points, max(1, -(-k * len(points) // size.n)))
     graph = spark.sparkContext.broadcast(made)
     placed = stored(with_lists(rows, graph), "posting-lists")
-    tiles = placed.groupBy("list").agg(F.ceil(F.count("*") / TILE_ROWS).alias("parts"))
-    tile = lambda part: (F.col("list") * (1 << 32) + part).alias("tile")
-    held = placed.join(F.broadcast(tiles), "list").select(tile(spread("id", F.col("parts"))), "id", "v")  # at most a row for each centroid
+    counts = placed.groupBy("list").count().toArrow()  # at most a row for each centroid
+    sizes = np.zeros(len(made.centroids), np.int64)
+    sizes[counts.column("list").to_numpy()] = counts.column("count").to_numpy()
+    shared = shared_tiles(sizes, asked_together(made, points, ratio))
+    parts = np.maximum(1, -(-np.bincount(shared, sizes).astype(np.int64) // TILE_ROWS))
+    lists = spark.createDataFrame(pa.table({"list": np.arange(len(shared)), "of": shared, "parts": parts[shared]}))
+    tiles = spark.createDataFrame(pa.table({"of": np.arange(len(parts)), "parts": parts}))
+    tile = lambda part: (F.col("of") * (1 << 32) + part).alias("tile")
+    held = placed.join(F.broadcast(lists), "list").select(tile(spread("id", F.col("parts"))), "id", "v")
     queries = rows.where(is_query(F.col("id"))).groupBy("id").agg(F.min("v").alias("v"))
-    asked = with_lists(queries, graph, ratio).join(F.broadcast(tiles), "list")
+    asked = with_lists(queries, graph, ratio, shared).withColumnRenamed("list", "of").join(F.broadcast(tiles), "of")
     asked = asked.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).select(tile(F.col("part")), "id", "v")
     found = search_tiles(held, asked, nearest_in_tile(k), "double")
     return best(found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")), k)

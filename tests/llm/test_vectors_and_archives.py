@@ -40,6 +40,19 @@ def test_recall_of_posting_lists(spark, monkeypatch):
     assert neighbours.nearest(df.limit(0), lambda i: i % 20 == 0, 10, "vec_id", "embedding").count() == 0
 
 
+def test_lists_asked_together_share_a_tile(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "TILE_ROWS", 300)
+    assert neighbours.shared_tiles(np.array([100, 100, 100, 1, 0, 900, 5]), 9).tolist() == [0, 0, 0, 1, 1, 2, 3]
+    assert neighbours.shared_tiles(np.array([10, 10, 10]), 1).tolist() == [0, 1, 2]
+    # without clusters a query asks most lists, and each tile gives its nearest vectors once
+    monkeypatch.setattr(neighbours, "LIST_ROWS", 20)
+    rows = [(i, v.tolist()) for i, v in enumerate(np.random.default_rng(8).standard_normal((600, 24)))]
+    made, search = [], neighbours.search_tiles
+    monkeypatch.setattr(neighbours, "search_tiles", lambda *a: made.append(search(*a)) or made[-1])
+    neighbours.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), lambda i: i % 20 == 0, 10, "vec_id", "embedding")
+    assert 300 <= made[0].count() <= 30 * 10 * 6
+
+
 def test_archives_give_back_the_pages(spark):
     pages = [(1, "http://a/1", "same"), (2, "http://a/2", "same"), (3, None, None), (4, "http://a/4\r\nX: y", ""), (5, "u", "é" * 100_000), (2, "http://a/2", "same")]
     df = spark.createDataFrame(pages, "page_id long, url string, html string")
