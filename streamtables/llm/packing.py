@@ -159,8 +159,13 @@ class Coder:
         self.model = self.tool.model
         spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.letters = {c: spell.pre_tokenize_str(chr(c))[0][0] for c in range(0x250) if chr(c).isalpha()}
-        self.recent: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        self.recent: dict[str, bytes]
+        self.older: dict[str, bytes]
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop the known runs: workers stay alive between tasks, and most runs of a text are new anyway."""
+        self.recent, self.older = {}, {}
 
     def code(self, runs: list[str]) -> list[bytes]:
         """Ids of distinct runs."""
@@ -213,9 +218,10 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int, text: str, queue: str
         key = hash(source.value)
         if _CACHE.get("key") != key:
             _CACHE.update(key=key, coder=Coder(source.value))
+        coder = _CACHE["coder"]
         end = np.array([end_id], "<u4").tobytes()
         for batch in in_slices(batches, text, 8 << 20):
-            ids = [x + end for x in _CACHE["coder"].encode(batch.column(text))]
+            ids = [x + end for x in coder.encode(batch.column(text))]
             counts, starts = [len(x) // 4 for x in ids], []
             for q, n in zip(batch.column(queue).to_pylist(), counts, strict=True):
                 starts.append(used.get(q, 0))
@@ -223,6 +229,7 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int, text: str, queue: str
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(f.name) for f in keep), pa.array(ids, pa.binary()), pa.array(counts, pa.int64()), pa.array([part] * len(ids), pa.int32()),
                  pa.array(starts, pa.int64())], names=[f.name for f in keep] + added.names)
+        coder.forget()
 
     return docs.mapInArrow(run, T.StructType([*keep, *added.fields]))
 
@@ -301,6 +308,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, key: str = "doc
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         queues: dict[int, Queue] = {}
+        _CACHE.clear()  # the texts are tokenized
         for whole in batches:
             for k in range(0, whole.num_rows, 1000):
                 batch = whole.slice(k, 1000)
